@@ -4,6 +4,7 @@ from fareflow.functions.columns import (
     ISO_SECONDS_PATTERN,
     double_text,
     great_circle_miles,
+    hour_floor,
     is_missing,
     month_text,
     parse_wallclock,

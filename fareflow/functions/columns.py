@@ -75,3 +75,8 @@ def great_circle_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+def hour_floor(ts: Column) -> Column:
+    """Start of the hour of a zone-less timestamp, computed from its fields (no zone shift)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -67,7 +67,7 @@ def _present(df: DataFrame, name: str):
     return c
 
 
-def data_dictionary(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def data_dictionary(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """One row per column: type, distinct values, missing cells, min and max as text.
 
     ``distinct_values`` counts null and NaN together as one value.  With
