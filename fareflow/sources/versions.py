@@ -51,3 +51,13 @@ def read_current(spark: SparkSession, base: str, reader: Callable[[str], DataFra
     if path is None:
         raise FileNotFoundError(f"no committed version under {base}")
     return reader(path)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Parquet data at ``path``, or None when nothing has been committed there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # the folder does not exist yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
