@@ -27,6 +27,7 @@ from fareflow.operators.quality import (
 from fareflow.plans import star
 from fareflow.plans.schemas import (
     CLEAN_TRIP_SCHEMA,
+    PAYMENT_COLUMNS,
     REQUIRED_TRIP_COLUMNS,
     REQUIRED_ZONE_COLUMNS,
     ZONE_SCHEMA,
@@ -327,3 +328,35 @@ def sql_view_query(spark: SparkSession, tables_dir: str, sql: str = LONG_TRIPS_V
         "keyed_trips_view": keyed,
     }
     return query_views(spark, views, sql)
+
+
+# ------------------------------------------------------- daily partitions
+
+
+def refresh_daily_partitions(spark: SparkSession, keyed: DataFrame, table: str) -> DataFrame:
+    """Write the payments of ``keyed`` trips into ``table``, partitioned by pickup date.
+
+    Only the dates present in this load are replaced: Spark's dynamic
+    partition overwrite swaps each loaded date's partition whole through its
+    commit protocol and leaves other dates' files alone.  Rerunning the same
+    load rewrites the same partitions, so a run that stopped half way is
+    repaired by running it again.  The rows are rebalanced on the date before
+    writing: adaptive execution splits a busy date over several tasks and
+    merges quiet ones, so no task writes a third of the data and no date
+    scatters into one file per task.  Returns one row per date of the whole
+    table: trips and total amount.
+    """
+    dated = keyed.select(*PAYMENT_COLUMNS, F.to_date("pickup_time").alias("pickup_date"))
+    (
+        dated.hint("rebalance", "pickup_date").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date").parquet(table)
+    )
+    return spark.read.parquet(table).groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount")
+    )
+
+
+def daily_partition_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the payments fact into a table partitioned by pickup date (only loaded dates replaced)."""
+    return refresh_daily_partitions(spark, keyed_trips(spark, tables_dir),
+                                    workspace.area(spark, STAR, "payments_by_date"))
