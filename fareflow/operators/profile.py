@@ -67,22 +67,49 @@ def _present(df: DataFrame, name: str):
     return c
 
 
+def _cells(df: DataFrame) -> DataFrame:
+    """Every non-missing cell as a narrow ``(column_name, value)`` row, the value as text.
+
+    Text is exact for strings and integers, and doubles print their shortest
+    round-trip form after ``-0.0`` is folded into ``0.0``, so equal values and
+    equal texts coincide.
+    """
+    cells = []
+    for c in df.columns:
+        v = _present(df, c)
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+            v = double_text(v + F.lit(0.0))
+        cells.append(F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value")))
+    return df.select(F.explode(F.array(*cells)).alias("c")).select("c.*").where(F.col("value").isNotNull())
+
+
+def _distinct_counts(df: DataFrame, approximate: bool, rsd: float) -> DataFrame:
+    """Distinct non-missing values per column: ``column_name, distinct``.
+
+    Exact: one grouping removes repeated cells (combining inside each task
+    first) and a second counts per column.  Approximate: one HyperLogLog++
+    sketch per column, merged across tasks.  Grouping by column keeps each
+    sketch in its own small buffer.
+    """
+    cells = _cells(df)
+    if approximate:
+        return cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("distinct"))
+    return cells.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+
+
 def data_dictionary(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """One row per column: type, distinct values, missing cells, min and max as text.
 
     ``distinct_values`` counts null and NaN together as one value.  With
     ``approximate`` the distinct count is a HyperLogLog++ estimate (relative
     standard deviation ``rsd``) of the non-missing values, computed in one
-    pass with mergeable sketches instead of an exact distinct per column.
+    pass with mergeable sketches instead of exact distinct values.
     """
     aggs = []
     for i, c in enumerate(df.columns):
         v = _present(df, c)
         aggs.append(F.count_if(is_missing(df, c)).alias(f"m{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(v, rsd).alias(f"d{i}"))
-        else:
-            aggs.append(F.count_distinct(v).alias(f"d{i}"))
+        if not approximate:
             aggs.append(F.min(v).alias(f"lo{i}"))
             aggs.append(F.max(v).alias(f"hi{i}"))
     wide = df.agg(*aggs)
@@ -99,18 +126,19 @@ def data_dictionary(df: DataFrame, table: str, approximate: bool = False, rsd: f
             F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
             F.col(f"m{i}").cast("bigint").alias("missing"),
         ]
-        if approximate:
-            fields.append(F.col(f"d{i}").cast("bigint").alias("approx_distinct"))
-        else:
-            fields.append(
-                (F.col(f"d{i}") + F.when(F.col(f"m{i}") > 0, 1).otherwise(0)).cast("bigint").alias("distinct_values")
-            )
+        if not approximate:
             fields.append(text(c, F.col(f"lo{i}")).alias("min_value"))
             fields.append(text(c, F.col(f"hi{i}")).alias("max_value"))
         rows.append(F.struct(*fields))
     out = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    counts = _distinct_counts(df, approximate, rsd)
+    # Both sides have one row per column: a tiny join.
+    joined = out.join(F.broadcast(counts), "column_name", "left")
     if approximate:
-        return out.select("column_name", "missing", "approx_distinct")
-    return out.select(
-        F.lit(table).alias("table_name"), "column_name", "data_type", "distinct_values", "missing", "min_value", "max_value"
+        return joined.select("column_name", "missing",
+                             F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
+    distinct = (F.coalesce(F.col("distinct"), F.lit(0)) + F.when(F.col("missing") > 0, 1).otherwise(0)).cast("bigint")
+    return joined.select(
+        F.lit(table).alias("table_name"), "column_name", "data_type", distinct.alias("distinct_values"), "missing",
+        "min_value", "max_value",
     )
