@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from fareflow.functions.columns import double_text, is_missing
+from fareflow.sources.tables import spread
 
 PROFILE_SCHEMA = "dataset string, rows bigint, columns int, any_null boolean, any_repeated boolean"
 
@@ -80,7 +81,7 @@ def _cells(df: DataFrame) -> DataFrame:
         if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
             v = double_text(v + F.lit(0.0))
         cells.append(F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value")))
-    return df.select(F.explode(F.array(*cells)).alias("c")).select("c.*").where(F.col("value").isNotNull())
+    return spread(df).select(F.explode(F.array(*cells)).alias("c")).select("c.*").where(F.col("value").isNotNull())
 
 
 def _distinct_counts(df: DataFrame, approximate: bool, rsd: float) -> DataFrame:

@@ -9,6 +9,7 @@ from fareflow.operators.profile import data_dictionary, profile_dataset, profile
 from fareflow.plans import star
 from fareflow.plans.lookups import code_labels
 from fareflow.plans.schemas import RAW_TRIP_COLUMNS
+from fareflow.sources.tables import spread
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def duplicate_trip_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     A grouping on all 20 columns; partial aggregation collapses copies inside
     each task first, so a record sent many times is not a hot shuffle key.
     """
-    raw = star.raw_trips(spark, tables_dir)
+    raw = spread(star.raw_trips(spark, tables_dir))
     return raw.groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
@@ -63,7 +64,7 @@ TRIP_IDENTITY = ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "P
 
 def near_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips resubmitted with other values: same provider, times, zones and distance."""
-    distinct = star.raw_trips(spark, tables_dir).dropDuplicates()
+    distinct = spread(star.raw_trips(spark, tables_dir)).dropDuplicates()
     return (
         distinct.groupBy(*TRIP_IDENTITY)
         .agg(F.count(F.lit(1)).alias("variants"), F.min("total_amount").alias("min_total"),

@@ -42,7 +42,7 @@ from fareflow.plans.schemas import (
     TRIPS_DIM_COLUMNS,
     ZONE_COLUMNS,
 )
-from fareflow.sources.tables import read_table
+from fareflow.sources.tables import read_table, spread
 
 TRIP_TABLE = "trip_records"
 ZONE_TABLE = "zone_lookup"
@@ -80,7 +80,7 @@ def clean_trips(raw: DataFrame, time_format: str = ISO_SECONDS_PATTERN, strict:
     stay.
     """
     empty = empty_columns(raw)
-    df = drop_duplicate_rows(raw)
+    df = drop_duplicate_rows(spread(raw))
     df = drop_empty_columns(df, empty)
     df = drop_null_rows(df)
     df = rename_columns(df, TRIP_RENAMES)

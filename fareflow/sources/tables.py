@@ -11,7 +11,9 @@ def spread(df: DataFrame) -> DataFrame:
     A large table arrives in many splits and is returned unchanged.  A table
     stored as one or two large row groups would otherwise run its scan and
     every map-side step after it in a single task; redistributing it once
-    lets all cores work from the first shuffle on.
+    lets all cores share heavy per-row work (parsing, wide groupings).  Light
+    aggregations are cheaper without it, so callers apply it where the work
+    per row justifies one extra exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -24,4 +26,4 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     Parquet keeps filters and column selections pushed into the scan.
     """
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
