@@ -31,7 +31,13 @@ from fareflow.operators.clean import (
     rename_columns,
 )
 from fareflow.operators.keys import add_surrogate_key
-from fareflow.operators.relational import bounded_broadcast, filter_greater, limit_rows, lookup_roles
+from fareflow.operators.relational import (
+    bounded_broadcast,
+    filter_greater,
+    join_fact_dimension,
+    limit_rows,
+    lookup_roles,
+)
 from fareflow.plans.schemas import (
     ADMIN_COLUMNS,
     LONG_TRIP_COLUMNS,
@@ -94,6 +100,10 @@ def clean_zones(raw: DataFrame) -> DataFrame:
     return cast_columns(df, {"LocationID": "int"}).select(*ZONE_COLUMNS)
 
 
+# The name the star build uses for cleaning the zone lookup.
+clean_locations = clean_zones
+
+
 def trip_sort_order(clean: DataFrame) -> list[str]:
     """Pickup time first, then every other clean column in column order."""
     return ["pickup_time", *[c for c in clean.columns if c != "pickup_time"]]
@@ -163,7 +173,8 @@ def long_trips(payments: DataFrame, trips: DataFrame, min_distance: float = LONG
     ``TripID``, a strict distance filter and, with ``limit``, the rows with
     the lowest ``TripID``.
     """
-    joined = payments.select("TripID", "total_amount").join(filter_greater(trips, "distance", min_distance), "TripID")
+    joined = join_fact_dimension(payments.select("TripID", "total_amount"),
+                                 filter_greater(trips, "distance", min_distance), "TripID")
     out = joined.select(*LONG_TRIP_COLUMNS)
     return limit_rows(out, limit, ["TripID"]) if limit is not None else out
 

@@ -11,46 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from fareflow import workspace
 from fareflow.functions.columns import double_text
 from fareflow.plans import star
-from fareflow.plans.schemas import ZONE_COLUMNS
+from fareflow.plans.schemas import ZONE_SCHEMA
 from fareflow.sources import versions
+from fareflow.sources.files import columnar_json_rows as columnar_json_rows_of
 from fareflow.sources.tables import read_table
 
 REVISIONS_TABLE = "zone_json_files"
 ATTRIBUTES = ["Borough", "Zone", "service_zone", "latitude", "longitude"]
 _DOUBLE_COLUMNS = {"latitude", "longitude"}
-_COLUMNAR = MapType(StringType(), MapType(StringType(), StringType()))
 
 
 def columnar_json_rows(files: DataFrame, file_col: str = "file_name", body_col: str = "body") -> DataFrame:
-    """One row per (file, row label) of column-oriented JSON bodies.
-
-    A label missing from a column gives null there, as does JSON null.
-    Values are decoded JSON text (escapes such as ``\\/`` and ``\\u00f1``
-    resolved); ``LocationID`` becomes int, coordinates double.  Columns other
-    than the six zone columns are ignored.  Each body is parsed inside one
-    task, so this scales with the number of files.
-    """
-    cells = (
-        files.select(F.col(file_col).alias("file_name"), F.from_json(F.col(body_col), _COLUMNAR).alias("_doc"))
-        .select("file_name", F.explode("_doc").alias("_column", "_cells"))
-        .where(F.col("_column").isin(*ZONE_COLUMNS))
-        .select("file_name", "_column", F.explode("_cells").alias("_label", "_value"))
-    )
-    wide = cells.groupBy("file_name", "_label").pivot("_column", ZONE_COLUMNS).agg(F.max("_value"))
-    for c in ZONE_COLUMNS:
-        if c not in wide.columns:
-            wide = wide.withColumn(c, F.lit(None).cast("string"))
-    return wide.select(
-        "file_name",
-        F.col("_label").try_cast("int").alias("row_label"),
-        F.col("LocationID").try_cast("double").try_cast("int").alias("LocationID"),
-        *[F.col(c).try_cast("double").alias(c) if c in _DOUBLE_COLUMNS else F.col(c) for c in ATTRIBUTES],
-    )
+    """Zone revision bodies as rows: one per file and row label, six zone columns."""
+    return columnar_json_rows_of(files, ZONE_SCHEMA, file_col, body_col)
 
 
 def revision_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     DoubleType,
-    LongType,
     IntegerType,
+    LongType,
+    MapType,
     StringType,
     StructType,
     TimestampNTZType,
@@ -159,3 +161,73 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
 def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row and line, keeping null fields."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+
+
+_COLUMNAR = MapType(StringType(), MapType(StringType(), StringType()))
+
+
+def columnar_json_rows(files: DataFrame, schema: StructType, file_col: str = "file_name",
+                       body_col: str = "body") -> DataFrame:
+    """Turn column-oriented JSON bodies ``{column: {row_label: value}}`` into rows.
+
+    One row per (file, row label) that occurs in any column of that file;
+    labels restart per file.  A label missing from a column gives null there,
+    as does JSON null.  Values are decoded JSON text (escapes resolved) cast
+    to the ``schema`` type (integral types through double, so ``1.0`` reads
+    as 1); columns outside ``schema`` are ignored.  Returns ``file_name``,
+    ``row_label`` (int) and the schema's columns.  Each body is parsed inside
+    one task, so this scales with the number of files.
+    """
+    names = [f.name for f in schema.fields]
+    cells = (
+        files.select(F.col(file_col).alias("file_name"), F.from_json(F.col(body_col), _COLUMNAR).alias("_doc"))
+        .select("file_name", F.explode("_doc").alias("_column", "_cells"))
+        .where(F.col("_column").isin(*names))
+        .select("file_name", "_column", F.explode("_cells").alias("_label", "_value"))
+    )
+    wide = cells.groupBy("file_name", "_label").pivot("_column", names).agg(F.max("_value"))
+    for c in names:
+        if c not in wide.columns:
+            wide = wide.withColumn(c, F.lit(None).cast("string"))
+
+    def typed(field) -> F.Column:
+        kind: DataType = field.dataType
+        c = F.col(field.name)
+        if isinstance(kind, StringType):
+            return c
+        if isinstance(kind, (IntegerType, LongType)):
+            return c.try_cast("double").try_cast(kind)
+        return c.try_cast(kind)
+
+    return wide.select("file_name", F.col("_label").try_cast("int").alias("row_label"),
+                       *[typed(f).alias(f.name) for f in schema.fields])
+
+
+def read_json_columnar(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read column-oriented JSON files (one object per file) into rows; see :func:`columnar_json_rows`.
+
+    Each file is read whole by one task and named by its base name.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+        F.col("value").alias("body"),
+    )
+    return columnar_json_rows(files, schema)
+
+
+def publish_datasets(spark: SparkSession, tables: dict[str, DataFrame], base_uri: str,
+                     formats: dict[str, str] | None = None) -> dict[str, str]:
+    """Write each table under ``<base_uri>/<name>`` as a new committed version.
+
+    ``formats`` maps a table name to ``csv``, ``json`` or ``parquet``
+    (default).  Executors write the part files directly to the shared store
+    (any Hadoop URI); the returned dict maps each name to the folder written.
+    """
+    from fareflow.sources import versions
+
+    writers = {"csv": write_csv, "json": write_json_records, "parquet": lambda df, p: df.write.parquet(p)}
+    out = {}
+    for name, df in tables.items():
+        write = writers[(formats or {}).get(name, "parquet")]
+        out[name] = versions.publish(spark, f"{base_uri.rstrip('/')}/{name}", lambda p, df=df, w=write: w(df, p))
+    return out

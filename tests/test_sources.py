@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fareflow.plans.zones import columnar_json_rows
 from fareflow.sources import versions
 from fareflow.sources.files import (
+    publish_datasets,
     read_csv_inferred,
+    read_json_columnar,
     read_csv_typed,
     read_json_records,
     write_csv,
@@ -73,3 +75,21 @@ def test_versions_publish_replaces_whole(spark, tmp_path):
     versions.publish(spark, base, lambda p: spark.range(5).write.parquet(p))
     assert versions.read_current(spark, base, spark.read.parquet).count() == 5
     assert spark.read.parquet(versions.current_path(spark, base)).agg(F.max("id")).first()[0] == 4
+
+
+def test_read_json_columnar_from_files(spark, tmp_path):
+    # Two made-up zone files whose labels both start at "0".
+    (tmp_path / "z").mkdir()
+    (tmp_path / "z" / "a.json").write_text('{"LocationID":{"0":1,"1":2},"Zone":{"0":"A","1":"B"}}')
+    (tmp_path / "z" / "b.json").write_text('{"LocationID":{"0":3.0},"Zone":{"0":"C"},"latitude":{"0":1.5}}')
+    rows = sorted(tuple(r) for r in read_json_columnar(spark, str(tmp_path / "z"), ZONE_SCHEMA).collect())
+    assert rows == [("a.json", 0, 1, None, "A", None, None, None), ("a.json", 1, 2, None, "B", None, None, None),
+                    ("b.json", 0, 3, None, "C", None, 1.5, None)]
+
+
+def test_publish_datasets_in_several_formats(spark, tmp_path):
+    zones = spark.createDataFrame([(1, "B", "Z", "S", 40.0, -73.0)], ZONE_SCHEMA)
+    written = publish_datasets(spark, {"locations": zones, "copy": zones}, str(tmp_path / "pub"),
+                               {"locations": "json"})
+    assert read_json_records(spark, written["locations"], ZONE_SCHEMA).collect() == zones.collect()
+    assert spark.read.parquet(written["copy"]).collect() == zones.collect()
