@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.operators.relational import bounded_broadcast
 from fareflow.operators.profile import data_dictionary, profile_dataset, profile_nulls
 from fareflow.plans import star
 from fareflow.plans.lookups import code_labels
@@ -91,7 +92,7 @@ def unlabelled_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = cells.groupBy("code_set", "code").agg(F.count(F.lit(1)).alias("trips"))
     labels = code_labels(spark, tables_dir).select("code_set", F.col("code").cast("double").alias("_code")).distinct()
     return counts.join(
-        F.broadcast(labels),
+        bounded_broadcast(labels),
         (counts["code_set"] == labels["code_set"]) & (counts["code"] == labels["_code"]),
         "left_anti",
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.columns import great_circle_miles, hour_floor, month_text
+from fareflow.operators.relational import bounded_broadcast
 from fareflow.plans import star
 from fareflow.plans.lookups import code_labels, known_zone_flag, label_of, zone_attribute
 
@@ -203,7 +204,8 @@ def revenue_rollup_borough_zone(spark: SparkSession, tables_dir: str) -> DataFra
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
     )
     zones = _zones(spark, tables_dir).select("LocationID", "Borough").distinct()
-    base = base.join(F.broadcast(zones), base["PULocationID"] == zones["LocationID"], "inner")
+    zones = bounded_broadcast(zones)
+    base = base.join(zones, base["PULocationID"] == zones["LocationID"], "inner")
     rolled = base.rollup("Borough", "PULocationID").agg(
         F.grouping_id().alias("_g"), F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").alias("revenue")
     )
@@ -222,7 +224,8 @@ def zone_revenue_rank_by_borough(spark: SparkSession, tables_dir: str) -> DataFr
         .agg(F.sum("total_amount").alias("revenue"))
     )
     zones = _zones(spark, tables_dir).select("LocationID", "Borough", "Zone")
-    ranked = per_zone.join(F.broadcast(zones), per_zone["PULocationID"] == zones["LocationID"], "inner")
+    zones = bounded_broadcast(zones)
+    ranked = per_zone.join(zones, per_zone["PULocationID"] == zones["LocationID"], "inner")
     by_borough = Window.partitionBy("Borough")
     order = Window.partitionBy("Borough").orderBy(F.col("revenue").desc(), F.col("PULocationID").asc())
     ranked = ranked.withColumn("_total", F.sum("revenue").over(by_borough)).withColumn(
@@ -507,8 +510,8 @@ def approx_top_zone_pairs(spark: SparkSession, tables_dir: str, support: float =
     counts = trips.groupBy(
         F.col("PULocationID").alias("pickup_zone_id"), F.col("DOLocationID").alias("dropoff_zone_id")
     ).agg(F.count(F.lit(1)).alias("est_trips"))
-    total = F.sum("est_trips").over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("_n", total).where(F.col("est_trips") > F.lit(support) * F.col("_n")).drop("_n")
+    total = counts.agg(F.sum("est_trips")).scalar()
+    return counts.where(F.col("est_trips") > F.lit(support) * total)
 
 
 # ----------------------------------------------------------- trip checks

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fareflow import workspace
 from fareflow.functions.columns import double_text
+from fareflow.operators.relational import bounded_broadcast
 from fareflow.plans import star
 from fareflow.plans.schemas import ZONE_SCHEMA
 from fareflow.sources import versions
@@ -47,7 +48,7 @@ def _latest_row_per_zone(revisions: DataFrame, files: DataFrame) -> DataFrame:
     )
     best = best.select("file_name", "LocationID", *[F.col(f"_r.{a}").alias(a) for a in ATTRIBUTES])
     order = files.select("file_name", "received_at")
-    return best.join(F.broadcast(order), "file_name")
+    return best.join(bounded_broadcast(order), "file_name")
 
 
 def _file_sequence(files: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def zone_history(revisions: DataFrame, files: DataFrame) -> DataFrame:
     appearances, at most one per file.
     """
     seq = _file_sequence(files)
-    rows = _latest_row_per_zone(revisions, files).join(F.broadcast(seq.drop("received_at")), "file_name")
+    rows = _latest_row_per_zone(revisions, files).join(bounded_broadcast(seq.drop("received_at")), "file_name")
     w = Window.partitionBy("LocationID").orderBy("file_seq")
     same = F.lit(True)
     for a in ATTRIBUTES:
@@ -78,7 +79,7 @@ def zone_history(revisions: DataFrame, files: DataFrame) -> DataFrame:
         F.max("file_seq").alias("_last_seq"),
     )
     closing = seq.select((F.col("file_seq") - 1).alias("_last_seq"), F.col("received_at").alias("valid_to"))
-    out = versions_.join(F.broadcast(closing), "_last_seq", "left")
+    out = versions_.join(bounded_broadcast(closing), "_last_seq", "left")
     return out.select(
         "LocationID", *[F.col(f"_first.{a}").alias(a) for a in ATTRIBUTES],
         F.col("_first.received_at").alias("valid_from"), "valid_to",
@@ -152,7 +153,7 @@ def zone_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = revision_files(spark, tables_dir)
     seq = _file_sequence(files)
     rows = _latest_row_per_zone(read_zone_json_revisions(spark, tables_dir), files).join(
-        F.broadcast(seq.drop("received_at")), "file_name"
+        bounded_broadcast(seq.drop("received_at")), "file_name"
     )
     cur = rows.select("LocationID", "file_seq", "file_name", *[F.col(a).alias(f"n_{a}") for a in ATTRIBUTES])
     prev = rows.select(
@@ -177,7 +178,7 @@ def zone_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                        F.lit(None).cast("string").alias("new_value"))))
     marked = cur.withColumn("_in_new", F.lit(True)).join(
         prev.withColumn("_in_old", F.lit(True)), ["LocationID", "file_seq"], "full_outer"
-    ).drop("file_name", "previous_file").join(F.broadcast(pairs), "file_seq").withColumn(
+    ).drop("file_name", "previous_file").join(bounded_broadcast(pairs), "file_seq").withColumn(
         "_in_new", F.coalesce("_in_new", F.lit(False))
     ).withColumn("_in_old", F.coalesce("_in_old", F.lit(False)))
     exploded = marked.select("file_name", "previous_file", "LocationID",
