@@ -11,6 +11,8 @@ the rule it is meant to improve on.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -106,9 +108,10 @@ def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card (1) or cash (2) prediction with the card probability, per test trip.
 
-    Tips and totals reveal the answer and are not used.  When the trees do
-    not beat the majority class on validation rows, every trip gets the
-    majority class and the training share of card trips.
+    Tips and totals reveal the answer and are not used.  When the forest does
+    not beat the majority class on validation rows by more than two standard
+    errors, every trip gets the majority class and the training share of
+    card trips.
     """
     keyed = star.keyed_trips_of(spark, tables_dir).where(F.col("payment_type").isin(1, 2))
     rows = _time_features(keyed).withColumns({
@@ -136,8 +139,13 @@ def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = model.fit(fit)
     scored_valid = fitted.transform(valid)
     model_acc = scored_valid.agg(F.avg((F.col("_pred") == F.col("label")).cast("double"))).first()[0] or 0.0
-    base_acc = valid.agg(F.avg((F.col("label") == F.lit(majority)).cast("double"))).first()[0] or 0.0
-    if model_acc > base_acc:
+    base = valid.agg(F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("acc"),
+                     F.count(F.lit(1)).alias("n")).first()
+    base_acc, n_valid = base["acc"] or 0.0, max(base["n"], 1)
+    # Trust the forest only when it beats the majority rule by more than two
+    # standard errors of the validation accuracy, not by chance.
+    margin = 2.0 * math.sqrt(max(base_acc * (1.0 - base_acc), 1e-12) / n_valid)
+    if model_acc > base_acc + margin:
         scored = fitted.transform(test)
         p = vector_to_array(F.col("_prob"))[1]
         return scored.select("TripID", F.when(p >= 0.5, 1).otherwise(2).cast("int").alias("predicted_payment_type"),
