@@ -30,11 +30,13 @@ def test_no_python_and_no_global_window_over_trips(spark, tiny, job):
     plan = _plan(job(spark, tiny))
     assert not re.search(r"PythonUDF|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas", plan)
     # A window without partitioning keys sits on a single-partition exchange: one task.
+    # That is only allowed over aggregated rows (groups such as dates or range partitions).
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Window [" in line:
-            below = next((x for x in lines[i + 1:] if "Exchange" in x), "")
-            assert "SinglePartition" not in below, line
+            j, below = next(((k, x) for k, x in enumerate(lines[i + 1:], i + 1) if "Exchange" in x), (0, ""))
+            if "SinglePartition" in below:
+                assert "HashAggregate" in lines[j + 1], line
 
 
 def test_daily_running_total_is_the_only_global_window(spark, tiny):
