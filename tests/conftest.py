@@ -25,13 +25,13 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the shared folder the session names; only a bare local session gets a scratch one.
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 
