@@ -29,14 +29,30 @@ def filter_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+_FITS: dict[tuple[int, int], bool] = {}
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows.
+
+    The answer is remembered per logical plan for the life of the process,
+    so a dimension looked up several times is counted once.  It only steers
+    the join strategy, never the result.
+    """
+    key = (dim.semanticHash(), max_rows)
+    if key not in _FITS:
+        _FITS[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _FITS[key]
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, base: DataFrame | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
 
-    The size is checked with a count of the (small) dimension; a larger one is
-    returned unmarked and Spark joins it with a shuffle.
+    The size is checked with a count of the (small) dimension - or of
+    ``base``, a table ``dim`` is derived from without adding rows - and a
+    larger one is returned unmarked, so Spark joins it with a shuffle.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if fits_broadcast(dim if base is None else base, max_rows) else dim
 
 
 def lookup_roles(
@@ -54,7 +70,7 @@ def lookup_roles(
     ``value`` gets.  With ``how='inner'`` rows whose key has no match vanish and
     a key repeated in ``dim`` fans out, as a plain equi-join does.
     """
-    small = bounded_broadcast(dim.select(key, value), max_broadcast_rows)
+    small = bounded_broadcast(dim.select(key, value), max_broadcast_rows, base=dim)
     out = df
     for fk, alias in roles.items():
         side = small.select(F.col(key).alias(f"_k_{alias}"), F.col(value).alias(alias))

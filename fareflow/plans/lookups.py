@@ -24,14 +24,14 @@ def zone_attribute(df: DataFrame, zones: DataFrame, key: str, attribute: str, al
     so no row fans out.
     """
     side = bounded_broadcast(
-        zones.select(F.col("LocationID").alias(f"_zk_{alias}"), F.col(attribute).alias(alias)).distinct()
+        zones.select(F.col("LocationID").alias(f"_zk_{alias}"), F.col(attribute).alias(alias)).distinct(), base=zones
     )
     return df.join(side, df[key] == side[f"_zk_{alias}"], "left").drop(f"_zk_{alias}")
 
 
 def known_zone_flag(df: DataFrame, zones: DataFrame, key: str, alias: str) -> DataFrame:
     """Add boolean ``alias``: whether ``df[key]`` is the id of a clean zone."""
-    ids = bounded_broadcast(zones.select(F.col("LocationID").alias(f"_zf_{alias}")).distinct())
+    ids = bounded_broadcast(zones.select(F.col("LocationID").alias(f"_zf_{alias}")).distinct(), base=zones)
     joined = df.join(ids, df[key] == ids[f"_zf_{alias}"], "left")
     return joined.withColumn(alias, F.col(f"_zf_{alias}").isNotNull()).drop(f"_zf_{alias}")
 
@@ -47,7 +47,8 @@ def label_of(df: DataFrame, labels: DataFrame, code_set: str, code: Column | str
         labels.where(F.col("code_set") == code_set)
         .groupBy("code")
         .agg(F.min("label").alias(alias))
-        .select(F.col("code").alias(f"_lc_{alias}"), alias)
+        .select(F.col("code").alias(f"_lc_{alias}"), alias),
+        base=labels,
     )
     joined = df.join(side, code_col.cast("bigint") == side[f"_lc_{alias}"], "left")
     return joined.drop(f"_lc_{alias}")

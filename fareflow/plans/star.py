@@ -203,7 +203,7 @@ def long_trips_from_keyed(keyed: DataFrame, zones: DataFrame, min_distance: floa
 
 def unmatched_zone_trips(keyed: DataFrame, zones: DataFrame) -> DataFrame:
     """Keyed trips left out of the trips dimension, with the side that failed."""
-    ids = bounded_broadcast(zones.select("LocationID").distinct())
+    ids = bounded_broadcast(zones.select("LocationID").distinct(), base=zones)
     pu = ids.select(F.col("LocationID").alias("_pu"))
     do = ids.select(F.col("LocationID").alias("_do"))
     marked = (
