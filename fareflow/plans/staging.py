@@ -51,21 +51,23 @@ class StageReport:
     rows_before: int
     rows_after: int
     profile: DataFrame
+    distinct_before: int | None = None
 
 
 def stage_clean_trips(spark: SparkSession, raw: DataFrame, base: str | None = None) -> StageReport:
     """Clean raw trips and publish them as a new CSV version with a header.
 
-    Returns the staged folder, the row counts before and after cleaning and
-    the profile (shape, any null, any repeated row) of the staged trips.
+    Returns the staged folder, the row counts before cleaning (all rows and
+    distinct rows, from one aggregation) and after it, and the profile
+    (shape, any null, any repeated row) of the staged trips.
     """
     base = base or workspace.area(spark, *STAGED_TRIPS)
     clean = star.clean_trips(raw)
     path = versions.publish(spark, base, lambda p: write_csv(clean, p))
     staged = read_staged_trips(spark, path)
-    rows_before = raw.count()
+    before = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*raw.columns)).alias("d")).first()
     profile = profile_dataset(staged, "clean_trips")
-    return StageReport(path, rows_before, staged.count(), profile)
+    return StageReport(path, int(before["n"]), staged.count(), profile, int(before["d"]))
 
 
 def read_staged_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -261,7 +263,8 @@ def run_refresh(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFrame,
     staged_trips = read_staged_trips(spark, trips_stage.path)
     staged_zones = read_staged_zones(spark, zones_stage.path)
 
-    keyed = write_star_table(spark, "keyed_trips", star.key_trips(staged_trips))
+    # The keyed trips are written once, by the key assignment itself.
+    keyed = star.key_trips(staged_trips)
     tables = {
         "locations": write_star_table(spark, "locations", star.locations_table(staged_zones)),
         "payments": write_star_table(spark, "payments", star.payments_table(keyed)),
@@ -274,12 +277,14 @@ def run_refresh(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFrame,
     )
     if fail_on_error:
         enforce(report)
-    long_all = star.long_trips(tables["payments"], tables["trips"])
+    # Payments are one row per keyed trip, so joining them to the trips table
+    # only re-attaches total_amount: take it from the keyed trips instead of
+    # shuffling two trip-sized tables.
+    long_all = star.long_trips_from_keyed(keyed, staged_zones)
     sample = write_star_table(spark, "long_trips_sample", limit_rows(long_all, 10, ["TripID"]))
-    deduplicated = raw_trips.dropDuplicates().count()
     counts = [
         ("raw_trips", trips_stage.rows_before),
-        ("deduplicated_trips", deduplicated),
+        ("deduplicated_trips", trips_stage.distinct_before),
         ("clean_trips", trips_stage.rows_after),
         ("raw_zones", zones_stage.rows_before),
         ("clean_zones", zones_stage.rows_after),

@@ -125,3 +125,30 @@ def test_csv_split_covers_every_line_once(spark, odd):
     assert records.intersect(rejected).count() == 0
     assert records.union(rejected).exceptAll(body).count() == 0
     assert body.exceptAll(records.union(rejected)).count() == 0
+
+
+def test_refresh_run_stage_counts_match_reference_sql(spark, odd):
+    from fareflow.plans import reference_sql, staging
+
+    con = duckdb.connect()
+    for t in ("trip_records", "zone_lookup"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
+
+    def count(sql):
+        return con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+
+    expected = {
+        "raw_trips": count("SELECT * FROM trip_records"),
+        "deduplicated_trips": count("SELECT DISTINCT * FROM trip_records"),
+        "clean_trips": count(reference_sql.CLEAN_STAGE_TRIPS),
+        "raw_zones": count("SELECT * FROM zone_lookup"),
+        "clean_zones": count(reference_sql.CLEAN_STAGE_ZONES),
+        "payments": count(reference_sql.PAYMENTS_TABLE),
+        "admin": count(reference_sql.ADMIN_TABLE),
+        "trips": count(reference_sql.TRIPS_TABLE),
+        "long_trips": count(reference_sql.LONG_TRIPS_ALL),
+    }
+    got = {r.stage: r.rows for r in staging.star_refresh_run(spark, odd).collect()}
+    assert got == expected
+    # A second run publishes new versions and reports the same counts.
+    assert {r.stage: r.rows for r in staging.star_refresh_run(spark, odd).collect()} == expected
