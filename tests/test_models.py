@@ -1,4 +1,4 @@
-"""Learning jobs judged on held-out rows: each must beat the baseline it replaces."""
+"""Learning jobs evaluated on held-out rows: each must beat the baseline it replaces."""
 
 from __future__ import annotations
 
