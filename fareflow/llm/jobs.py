@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import language, toxicity
+from fareflow.llm import language, pages, quality, toxicity
 from fareflow.sources.tables import read_table
 
 
@@ -42,3 +42,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity_model(documents, read_table(spark, tables_dir, "labels"))
     rows = documents.select("doc_id", held_out(5, 0).alias("held_out"), "text")
     return toxicity.add_toxicity(rows, model).drop("text")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, from good labels on two of three folds and unlabelled text."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", held_out(3, 1).alias("held_out"), "text")
+    labels = read_table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~held_out(3, 1))
+    positives = documents.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    return quality.add_quality(documents, quality.fit_quality_model(positives, documents)).drop("text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page with its length in code points."""
+    found = pages.extract_pages(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
