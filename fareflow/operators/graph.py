@@ -11,21 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.workspace import shared_root
+
 
 def _cut(df: DataFrame) -> DataFrame:
+    shared_root(df.sparkSession)  # names the checkpoint folder where a local session has none
     return df.checkpoint(eager=True)
 
 
-def damped_flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                     max_iterations: int = 200) -> DataFrame:
+def damped_flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Random-walk score of every node of a weighted directed graph.
 
     ``edges`` has ``src``, ``dst`` and ``weight``.  Nodes are every ``src`` and
     ``dst``.  A walker follows an out-edge with probability proportional to
     its weight, jumps to a uniform node with probability ``1 - damping``, and
     jumps uniformly from nodes without out-edges.  Scores sum to 1.  Iterates
-    until the L1 change is below ``tolerance``.  Returns ``node, score``.
+    until the L1 change is below ``tolerance``; each step shrinks the change at
+    least by the factor ``damping``, which must be below 1.  A tolerance under
+    the rounding error of a sum of doubles, about 1e-14, may never be reached
+    and is refused.  Returns ``node, score``.
     """
+    if not 0 <= damping < 1 or tolerance < 1e-14:
+        raise ValueError("damping must be in [0, 1) and tolerance at least 1e-14")
+    edges = _cut(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = _cut(nodes)
     n = nodes.count()
@@ -33,14 +41,13 @@ def damped_flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
         return nodes.withColumn("score", F.lit(None).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     transitions = _cut(
-        edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        .join(out_weight, "src")
+        edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
     )
     dangling = _cut(nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti"))
     ranks = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
     teleport = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    while True:
         flow = transitions.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("_in")
         )
@@ -54,38 +61,38 @@ def damped_flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float =
             F.sum(F.abs(F.col("score") - F.col("_old")))
         ).first()[0]
         ranks = new
-        if change is not None and change < tolerance:
-            break
-    return ranks
+        if change < tolerance:
+            return ranks
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Undirected connected components by smallest-label propagation.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected connected components: ``node, component`` for every node of ``edges``.
 
-    ``edges`` has ``src`` and ``dst``.  Every node starts with its own id as
-    label and repeatedly takes the smallest label among itself and its
-    neighbours; after at most diameter + 1 rounds each node carries the
-    smallest id of its component.  Returns ``node, component``.
+    ``edges`` has ``src`` and ``dst``; edges with a null end are left out.  The
+    component is the smallest node id in it.  Every round hangs each node below
+    its smallest neighbour, follows these pointers to their roots (doubling
+    the step each time) and carries on with the edges between roots, until no
+    edge is left.  Rounds grow with the logarithm of the number of nodes, also
+    on long chains.
     """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(
-        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-        .withColumn("component", F.col("node"))
-    )
-    for _ in range(max_iterations):
-        offered = both.join(labels.select(F.col("node").alias("src"), F.col("component").alias("_c")), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("_c").alias("_best"))
-        new = _cut(
-            labels.join(offered, "node", "left").select(
-                "node", F.least("component", F.coalesce("_best", F.col("component"))).alias("component")
-            )
+    ends = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+    labels = _cut(ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("component", F.col("node")))
+    links = _cut(ends.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    while not links.isEmpty():
+        neighbours = links.union(links.select("dst", "src"))
+        roots = _cut(neighbours.groupBy("src").agg(F.least("src", F.min("dst")).alias("root")).withColumnRenamed("src", "node"))
+        while True:
+            above = roots.select(F.col("node").alias("root"), F.col("root").alias("_above"))
+            lifted = _cut(roots.join(above, "root").select("node", F.col("_above").alias("root"), (F.col("_above") != F.col("root")).alias("_moved")))
+            roots = lifted.drop("_moved")
+            if lifted.where("_moved").isEmpty():
+                break
+        root_of = roots.select(F.col("node").alias("component"), "root")
+        labels = _cut(labels.join(root_of, "component", "left").select("node", F.coalesce("root", "component").alias("component")))
+        source = roots.select(F.col("node").alias("src"), F.col("root").alias("_src"))
+        target = roots.select(F.col("node").alias("dst"), F.col("root").alias("_dst"))
+        links = _cut(
+            links.join(source, "src").join(target, "dst").where("_src != _dst")
+            .select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst")).distinct()
         )
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
     return labels
