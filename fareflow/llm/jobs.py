@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import language, pages, quality, toxicity
+from fareflow.llm import language, lines, minhash, pages, pieces, quality, toxicity
 from fareflow.sources.tables import read_table
 
 
@@ -56,3 +56,19 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page with its length in code points."""
     found = pages.extract_pages(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_passages(documents)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=2)
