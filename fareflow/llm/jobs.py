@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import language, lines, minhash, pages, pieces, quality, toxicity
+from fareflow.llm import embeddings, fingerprints, language, lines, minhash, mixing, pages, pieces, quality, toxicity
 from fareflow.sources.tables import read_table
 
 
@@ -27,19 +27,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Learn toxicity on four of five folds of the labelled documents.
-
-    A document with several labels counts as toxic if one of them says so.
-    """
-    known = labels.where(F.col("toxic").isNotNull() & ~held_out(5, 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    """Learn toxicity from labelled documents; one with several labels is toxic if one of them says so."""
+    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = documents.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "id")
     return toxicity.fit_toxicity_model(documents, labelled)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity score of every document with the labelled examples that speak for it."""
+    """Toxicity score of every document, learned on four of five folds, with the examples that speak for it."""
     documents = read_table(spark, tables_dir, "documents")
-    model = toxicity_model(documents, read_table(spark, tables_dir, "labels"))
+    model = toxicity_model(documents, read_table(spark, tables_dir, "labels").where(~held_out(5, 0)))
     rows = documents.select("doc_id", held_out(5, 0).alias("held_out"), "text")
     return toxicity.add_toxicity(rows, model).drop("text")
 
@@ -71,4 +68,19 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
-    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=2)
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=2).drop("version")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrase fingerprints of every document and of an edited version, with their likeness."""
+    return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, over all labels."""
+    return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))

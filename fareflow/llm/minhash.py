@@ -127,15 +127,16 @@ def _sketches(documents: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
+                        part.column("version"),
                         pa.array([len(own) for own in sets], pa.int64()),
                         pa.array([blake2b(own.tobytes(), digest_size=16).digest() for own in sets], pa.binary()),
                         pa.array([signature(own).tobytes() if len(own) else None for own in sets], pa.binary()),
                     ],
-                    names=["id", "n_shingles", "digest", "signature"],
+                    names=["id", "version", "n_shingles", "digest", "signature"],
                 )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(sketch, f"id {kind}, n_shingles long, digest binary, signature binary")
+    return documents.mapInArrow(sketch, f"id {kind}, version long, n_shingles long, digest binary, signature binary")
 
 
 def _band_keys(classes: DataFrame) -> DataFrame:
@@ -268,19 +269,20 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
 def near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, miss: float = 1e-5
 ) -> DataFrame:
-    """Groups of near-duplicate documents: ``key``, ``n_shingles``, ``component_id``, ``kept``.
+    """Groups of near-duplicate documents: ``key``, ``n_shingles``, ``component_id``, ``kept``, ``version``.
 
     Documents are linked when their sets of ``width``-word shingles have at least
     ``percent`` hundredths of their union in common. ``component_id`` is the
     smallest key reachable over links; that document alone is ``kept``. ``miss``
     is the chance at which a pair may be pruned although it reaches the
     threshold. A text without words is linked with nothing, and so is a row
-    without a key. Rows that share a key are grouped each by its own text.
+    without a key. Rows that share a key are grouped each by its own text, which
+    ``version``, a hash of it, tells apart.
     """
     shared_root(documents.sparkSession)  # names the checkpoint folder where a local session has none
     threshold = percent / 100
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketches = _sketches(rows, width).checkpoint()
+    sketches = _sketches(rows.withColumn("version", F.xxhash64("text")), width).checkpoint()
     classes = (
         sketches.where("n_shingles > 0 AND id IS NOT NULL")
         .groupBy("digest")
@@ -305,6 +307,17 @@ def near_duplicates(
         sketches.join(named, "digest", "left")
         .withColumn("component", F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")))
         .select(
-            F.col("id").alias(key), "n_shingles", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept")
+            F.col("id").alias(key), "n_shingles", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept"), "version"
         )
     )
+
+
+def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Keep one document of each group of :func:`near_duplicates`, the one with the smallest key.
+
+    Rows that repeat both key and text count as one.
+    """
+    groups = near_duplicates(documents, key, text, **options).where("kept").select(F.col(key).alias("_kept"), F.col("version").alias("_kept_version"))
+    rows = documents.withColumn("_version", F.xxhash64(text)).dropDuplicates([key, "_version"])
+    same = F.col(key).eqNullSafe(F.col("_kept")) & (F.col("_version") == F.col("_kept_version"))
+    return rows.join(groups, same, "left_semi").select(*(f"`{name}`" for name in documents.columns))
