@@ -32,6 +32,8 @@ HASHES = BANDS * ROWS
 BATCH = 32
 #: Rows of a band that one task compares with as many others.
 BLOCK = 1024
+#: Bands of more rows verify their pairs where they are compared; those of small bands are sent on.
+SMALL = 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -183,37 +185,70 @@ def _promising(pairs: DataFrame, classes: DataFrame, threshold: float, miss: flo
     return joined.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _across(members: DataFrame, classes: DataFrame, threshold: float, miss: float, best_only: bool) -> DataFrame:
-    """Promising pairs between different components of a band.
+def _shingles(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Full sets of the given classes: ``node`` and ``shingles``, their sorted hashes."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in tx.slices(batch, "text"):
+                found = pa.array([own.tobytes() for own in shingle_hashes(texts, width)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), found], names=["node", "shingles"])
+
+    kind = documents.schema["id"].dataType.simpleString()
+    rows = documents.join(nodes.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    # A repeated key may have several texts; any of them stands for its node.
+    return rows.mapInArrow(sets, f"node {kind}, shingles binary").groupBy("node").agg(F.max("shingles").alias("shingles"))
+
+
+def _alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` hundredths of their union."""
+    both = np.concatenate((left, right))
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _across(
+    members: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int, miss: float, best_only: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Pairs between different components of a band: those still to verify, and verified links.
 
     Members outside the band's largest component are its queries. Queries and
     members are dealt into blocks of about ``BLOCK`` rows, and each task
     compares one block with another. With ``best_only`` a query keeps the
     partner with most matches of each block, else all that are not ruled out.
+    Their number may grow with the square of a large band, so there the task
+    has the full sets, verifies, and keeps one link per query and component.
     """
-    needed = least_matches(threshold, miss)
+    needed = least_matches(percent / 100, miss)
     sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
     bands = (
         sizes.groupBy("band")
         .agg(F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"))
         .where("n > most")
-        .select("band", "main", F.ceil(F.col("n") / BLOCK).alias("deals"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("asks"))
+        .select("band", "main", (F.lit(not best_only) & (F.col("n") > SMALL)).alias("large"), F.ceil(F.col("n") / BLOCK).alias("deals"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("asks"))
     )
-    rows = members.join(bands, "band")
+    rows = members.join(bands, "band").checkpoint()
     own = F.xxhash64("node")
     held = rows.withColumns({"asked": F.lit(False), "deal": F.pmod(own, "deals"), "ask": F.explode(F.sequence(F.lit(0), F.col("asks") - 1))})
     asked = rows.where("component != main").withColumns(
         {"asked": F.lit(True), "ask": F.pmod(own, "asks"), "deal": F.explode(F.sequence(F.lit(0), F.col("deals") - 1))}
     )
-    columns = ["band", "deal", "ask", "place", "node", "component", "asked"]
+    columns = ["band", "deal", "ask", "place", "node", "component", "asked", "large"]
     dealt = held.select(columns).union(asked.select(columns)).join(classes.select("node", "signature"), "node")
+    if best_only:
+        dealt = dealt.withColumn("shingles", F.lit(None).cast("binary"))
+    else:
+        sets = _shingles(documents, rows.where("large"), width).select(F.col("node").alias("_node"), "shingles")
+        dealt = dealt.join(sets, (F.col("node") == F.col("_node")) & F.col("large"), "left").drop("_node")
 
     def compare(group: pa.Table) -> pa.Table:
         asked = np.array(group.column("asked").to_pylist())
         signatures = _signatures(group.column("signature"))
         components = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
         queries, others = np.flatnonzero(asked), np.flatnonzero(~asked)
-        place = group.column("place")[0].as_py()
+        place, large = group.column("place")[0].as_py(), group.column("large")[0].as_py()
+        sets = [np.frombuffer(own, dtype=np.uint64) for own in group.column("shingles").to_pylist()] if large else []
         left, right = [], []
         for start in range(0, len(queries), 32):
             some = queries[start : start + 32]
@@ -234,15 +269,22 @@ def _across(members: DataFrame, classes: DataFrame, threshold: float, miss: floa
                 same = (signatures[a, : place * ROWS] == signatures[b, : place * ROWS]).reshape(-1, place, ROWS)
                 new = ~same.all(axis=2).any(axis=1)
                 a, b = a[new], b[new]
+            if large:
+                linked = np.fromiter((_alike(sets[x], sets[y], percent) for x, y in zip(a, b, strict=True)), bool, len(a))
+                a, b = a[linked], b[linked]
+                first = np.unique(a * len(components) + components[b], return_index=True)[1]
+                a, b = a[first], b[first]
             left.append(a)
             right.append(b)
         node = group.column("node")
         pick = [np.concatenate(side) if side else np.zeros(0, dtype=np.int64) for side in (left, right)]
-        return pa.table({"a": node.take(pa.array(pick[0])), "b": node.take(pa.array(pick[1]))})
+        sure = pa.array(np.full(len(pick[0]), large))
+        return pa.table({"a": node.take(pa.array(pick[0])), "b": node.take(pa.array(pick[1])), "sure": sure})
 
     kind = members.schema["node"].dataType.simpleString()
-    found = dealt.groupBy("band", "deal", "ask").applyInArrow(compare, f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+    found = dealt.groupBy("band", "deal", "ask").applyInArrow(compare, f"a {kind}, b {kind}, sure boolean")
+    found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "sure").where("a != b").distinct().checkpoint()
+    return found.where("NOT sure").drop("sure"), found.where("sure").drop("sure")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -254,8 +296,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
                 rights = [text or "" for text in part.column("right").to_pylist()]
                 keep = []
                 for row, (left, right) in enumerate(zip(*(shingle_hashes(side, width) for side in (texts, rights)), strict=True)):
-                    both = len(np.intersect1d(left, right, assume_unique=True))
-                    if 100 * both >= percent * (len(left) + len(right) - both):
+                    if _alike(left, right, percent):
                         keep.append(row)
                 yield part.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
@@ -299,8 +340,8 @@ def near_duplicates(
     for best_only in (True, False):
         placed = members.join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
         placed = placed.select("band", "place", "node", F.coalesce("component", "node").alias("component")).checkpoint()
-        found = _verified(_across(placed, classes, threshold, miss, best_only).checkpoint(), rows, width, percent)
-        links = links.union(found)
+        open_pairs, sure = _across(placed, classes, rows, width, percent, miss, best_only)
+        links = links.union(sure).union(_verified(open_pairs, rows, width, percent))
         groups = connected_components(links.toDF("src", "dst"))
     named = classes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return (
