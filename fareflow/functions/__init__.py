@@ -1,12 +1 @@
 """Column expressions shared by the operators and plans."""
-
-from fareflow.functions.columns import (
-    ISO_SECONDS_PATTERN,
-    double_text,
-    great_circle_miles,
-    hour_floor,
-    is_missing,
-    month_text,
-    parse_wallclock,
-    to_int_truncating,
-)

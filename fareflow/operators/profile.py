@@ -12,16 +12,6 @@ from fareflow.sources.tables import spread
 PROFILE_SCHEMA = "dataset string, rows bigint, columns int, any_null boolean, any_repeated boolean"
 
 
-def profile_shape(df: DataFrame) -> DataFrame:
-    """One row: ``rows`` and ``columns``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(len(df.columns)).cast("int").alias("columns"))
-
-
-def profile_duplicates(df: DataFrame) -> DataFrame:
-    """One row, ``any_repeated``: whether some row occurs more than once (nulls equal)."""
-    return df.agg((F.count(F.lit(1)) > F.count_distinct(F.struct(*df.columns))).alias("any_repeated"))
-
-
 def profile_dataset(df: DataFrame, dataset: str) -> DataFrame:
     """One row: shape, whether any cell is missing, whether any row repeats.
 

@@ -80,7 +80,7 @@ def union_reports(reports: Iterable[DataFrame]) -> DataFrame:
 
 def enforce(report: DataFrame) -> DataFrame:
     """Raise :class:`QualityCheckFailed` if any check in ``report`` failed."""
-    failed = report.where(~F.col("passed")).limit(20).collect()
+    failed = report.where(~F.col("passed")).collect()
     if failed:
         details = ", ".join(f"{r.check_name}:{r.table_name}.{r.column_name}={r.observed}" for r in failed)
         raise QualityCheckFailed(f"data-quality checks failed: {details}")

@@ -12,37 +12,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def project_columns(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Select and order columns; a mapping gives ``{source: alias}``."""
-    if isinstance(columns, Mapping):
-        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-    return df.select(*columns)
-
-
 def filter_greater(df: DataFrame, column: str, threshold: float) -> DataFrame:
     """Rows where ``column > threshold`` (strict); nulls are excluded."""
     return df.where(F.col(column) > F.lit(threshold))
 
 
-def filter_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is null."""
-    return df.where(F.col(column).isNull())
-
-
-_FITS: dict[tuple[int, int], bool] = {}
-
-
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``dim`` has at most ``max_rows`` rows.
 
-    The answer is remembered per logical plan for the life of the process,
-    so a dimension looked up several times is counted once.  It only steers
+    Checked anew for every use, since a table may have grown.  It only steers
     the join strategy, never the result.
     """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _FITS:
-        _FITS[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _FITS[key]
+    return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, base: DataFrame | None = None) -> DataFrame:
@@ -83,21 +64,6 @@ def join_fact_dimension(fact: DataFrame, dim: DataFrame, key: str | Sequence[str
     return fact.join(dim, key if isinstance(key, str) else list(key), how)
 
 
-def distinct_projection(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project, then remove duplicate rows."""
-    return df.select(*columns).distinct()
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One row, ``rows``: the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def count_distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """One row, ``distinct_values``, counting null as one value."""
-    return df.agg(F.count_distinct(F.struct(F.col(column))).alias("distinct_values"))
-
-
 def limit_rows(df: DataFrame, n: int, order_by: Iterable[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows by ``order_by``; any ``n`` rows without it.
 

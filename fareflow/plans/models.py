@@ -11,7 +11,6 @@ the rule it is meant to improve on.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -39,17 +38,9 @@ def _time_features(df: DataFrame) -> DataFrame:
     })
 
 
-def _split(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Train rows, test rows, and the train rows cut into fit and validation parts."""
-    train = df.where(F.col("TripID") % 5 != 0)
-    test = df.where(F.col("TripID") % 5 == 0)
-    hold = F.pmod(F.xxhash64(F.col("TripID"), F.lit(SEED)), F.lit(10)) == 0
-    return train, test, train.where(~hold), train.where(hold)
-
-
-def _median(df: DataFrame, col: str) -> float:
-    value = df.agg(F.percentile(col, 0.5)).first()[0]
-    return float(value) if value is not None else 0.0
+def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training rows and test rows."""
+    return df.where(F.col("TripID") % 5 != 0), df.where(F.col("TripID") % 5 == 0)
 
 
 def _mae(df: DataFrame, label: str, prediction: Column) -> float:
@@ -59,26 +50,17 @@ def _mae(df: DataFrame, label: str, prediction: Column) -> float:
 
 def _regress(df: DataFrame, features: list[str], label: str, out: str, trees: int = 40,
              depth: int = 10) -> DataFrame:
-    """Fit a random forest on the fitting part of the train rows and score the test rows.
+    """Fit a random forest on the training rows and score the test rows.
 
-    A forest grows all its trees level by level in the same passes over the
-    data.  Falls back to the training median when the forest's validation
-    error is not below the median's.
+    A forest grows all its trees level by level in the same passes over the data.
     """
-    train, test, fit, valid = _split(df)
+    train, test = _split(df)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep"),
         RandomForestRegressor(featuresCol="_x", labelCol=label, predictionCol="_p", numTrees=trees,
-                              maxDepth=depth, maxBins=64, subsamplingRate=0.7, seed=SEED),
+                              maxDepth=depth, maxBins=64, minInstancesPerNode=3, subsamplingRate=0.7, seed=SEED),
     ])
-    fitted = model.fit(fit)
-    fit_median = _median(fit, label)
-    model_mae = _mae(fitted.transform(valid), label, F.col("_p"))
-    median_mae = _mae(valid, label, F.lit(fit_median))
-    if model_mae < median_mae:
-        scored = fitted.transform(test)
-        return scored.select("TripID", F.coalesce(F.col("_p"), F.lit(_median(train, label))).alias(out))
-    return test.select("TripID", F.lit(_median(train, label)).alias(out))
+    return model.fit(train).transform(test).select("TripID", F.col("_p").alias(out))
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,10 +90,8 @@ def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card (1) or cash (2) prediction with the card probability, per test trip.
 
-    Tips and totals reveal the answer and are not used.  When the forest does
-    not beat the majority class on validation rows by more than two standard
-    errors, every trip gets the majority class and the training share of
-    card trips.
+    Tips and totals reveal the answer and are not used.  Leaves of many trips
+    keep the probabilities near the overall share where the features say little.
     """
     keyed = star.keyed_trips_of(spark, tables_dir).where(F.col("payment_type").isin(1, 2))
     rows = _time_features(keyed).withColumns({
@@ -122,38 +102,19 @@ def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
     features = ["PULocationID", "DOLocationID", "hour", "weekday", "distance", "duration", "passengers",
                 "VendorID", "RatecodeID", "fare_amount"]
-    train, test, fit, valid = _split(rows)
+    train, test = _split(rows)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep"),
-        RandomForestClassifier(featuresCol="_x", labelCol="label", numTrees=40, maxDepth=10, maxBins=64,
+        RandomForestClassifier(featuresCol="_x", labelCol="label", numTrees=40, maxDepth=6, maxBins=64,
+                               minInstancesPerNode=50,
                                subsamplingRate=0.7, seed=SEED, probabilityCol="_prob", rawPredictionCol="_raw",
                                predictionCol="_pred"),
     ])
 
-    def card_share(df: DataFrame) -> float:
-        value = df.agg(F.avg("label")).first()[0]
-        return float(value) if value is not None else 0.5
-
-    fit_share = card_share(fit)
-    majority = 1.0 if fit_share >= 0.5 else 0.0
-    fitted = model.fit(fit)
-    scored_valid = fitted.transform(valid)
-    model_acc = scored_valid.agg(F.avg((F.col("_pred") == F.col("label")).cast("double"))).first()[0] or 0.0
-    base = valid.agg(F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("acc"),
-                     F.count(F.lit(1)).alias("n")).first()
-    base_acc, n_valid = base["acc"] or 0.0, max(base["n"], 1)
-    # Trust the forest only when it beats the majority rule by more than two
-    # standard errors of the validation accuracy, not by chance.
-    margin = 2.0 * math.sqrt(max(base_acc * (1.0 - base_acc), 1e-12) / n_valid)
-    if model_acc > base_acc + margin:
-        scored = fitted.transform(test)
-        p = vector_to_array(F.col("_prob"))[1]
-        return scored.select("TripID", F.when(p >= 0.5, 1).otherwise(2).cast("int").alias("predicted_payment_type"),
-                             p.alias("card_probability"))
-    share = card_share(train)
-    label = 1 if share >= 0.5 else 2
-    return test.select("TripID", F.lit(label).cast("int").alias("predicted_payment_type"),
-                       F.lit(share).alias("card_probability"))
+    p = vector_to_array(F.col("_prob"))[1]
+    return model.fit(train).transform(test).select(
+        "TripID", F.when(p >= 0.5, 1).otherwise(2).cast("int").alias("predicted_payment_type"), p.alias("card_probability")
+    )
 
 
 # -------------------------------------------------------------- zone demand
@@ -181,10 +142,10 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast of daily pickups per zone for November and December.
 
     Features are earlier counts of the same zone only (1, 2, 7, 14, 21 and 28
-    days before, and the mean of the previous seven days); a linear model is
-    fitted on dates up to September and checked on October against the
-    count seven days earlier, which it replaces only when it does better.  The windows run per zone over at most 366
-    rows.
+    days before, and the mean of the previous seven days).  A linear model
+    fitted up to September is checked on October against the count seven days
+    earlier; if it does better, it is fitted again up to October and used.  The
+    windows run per zone over at most 366 rows.
     """
     daily = daily_zone_pickups(star.clean_trips_of(spark, tables_dir))
     w = Window.partitionBy("pickup_zone_id").orderBy("pickup_date")
@@ -205,7 +166,7 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_mae = _mae(fitted.transform(valid), "pickups", F.greatest(F.col("_p"), F.lit(0.0)))
     naive_mae = _mae(valid, "pickups", F.col("lag7"))
     if model_mae < naive_mae:
-        scored = fitted.transform(test)
+        scored = model.fit(train).transform(test)
         forecast = F.greatest(F.coalesce(F.col("_p"), F.col("lag7")), F.lit(0.0))
     else:
         scored, forecast = test, F.col("lag7")

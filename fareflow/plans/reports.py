@@ -438,7 +438,7 @@ def passenger_count_distribution(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Distance bands in miles: (name, lower bound); each band runs to the next bound.
 DISTANCE_BANDS = [("[0,1)", 0.0), ("[1,2)", 1.0), ("[2,5)", 2.0), ("[5,10)", 5.0), ("[10,20)", 10.0),
-                  ("[20,50)", 20.0), ("[50,inf)", 50.0)]
+                  ("[20,50)", 20.0), ("[50, infinity)", 50.0)]
 
 
 def distance_band_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

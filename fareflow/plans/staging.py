@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareflow import workspace
 from fareflow.operators.profile import profile_dataset
@@ -51,33 +52,44 @@ class StageReport:
     rows_before: int
     rows_after: int
     profile: DataFrame
+    staged: DataFrame
     distinct_before: int | None = None
 
 
 def stage_clean_trips(spark: SparkSession, raw: DataFrame, base: str | None = None) -> StageReport:
     """Clean raw trips and publish them as a new CSV version with a header.
 
-    Returns the staged folder, the row counts before cleaning (all rows and
-    distinct rows, from one aggregation) and after it, and the profile
-    (shape, any null, any repeated row) of the staged trips.
+    Returns the staged folder and trips, the row counts before cleaning (all
+    rows and distinct rows, from one aggregation) and after it, and the stored
+    profile of the staged trips: shape, any null, any repeated row.
     """
     base = base or workspace.area(spark, *STAGED_TRIPS)
     clean = star.clean_trips(raw)
     path = versions.publish(spark, base, lambda p: write_csv(clean, p))
-    staged = read_staged_trips(spark, path)
+    staged = read_staged_trips(spark, path, clean.schema)
     before = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*raw.columns)).alias("d")).first()
-    profile = profile_dataset(staged, "clean_trips")
-    return StageReport(path, int(before["n"]), staged.count(), profile, int(before["d"]))
+    profile = _stored_profile(spark, staged, "clean_trips", base)
+    return StageReport(path, int(before["n"]), int(profile.first()["rows"]), profile, staged, int(before["d"]))
 
 
-def read_staged_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Staged trip CSV read back against the clean schema.
+def _stored_profile(spark: SparkSession, staged: DataFrame, name: str, base: str) -> DataFrame:
+    """Profile the staged rows once, keep the result beside them and return it."""
+    profile = profile_dataset(staged, name)
+    path = versions.publish(spark, f"{base}/profile", lambda p: profile.coalesce(1).write.parquet(p))
+    return spark.read.parquet(path)
+
+
+def read_staged_trips(spark: SparkSession, path: str, schema: StructType = CLEAN_TRIP_SCHEMA) -> DataFrame:
+    """Staged trip CSV read back against the schema of the clean trips.
+
+    Which columns those have depends on the data: one without any value is
+    dropped by cleaning, so pass the schema that was written.
 
     ``multiLine`` keeps any quoted line break inside a field; Spark then reads
     each part file in one task, and there are as many part files as writing
     tasks.
     """
-    return read_csv_typed(spark, path, CLEAN_TRIP_SCHEMA, multiline=True)
+    return read_csv_typed(spark, path, schema, multiline=True)
 
 
 def stage_clean_zones(spark: SparkSession, raw: DataFrame, base: str | None = None) -> StageReport:
@@ -86,7 +98,8 @@ def stage_clean_zones(spark: SparkSession, raw: DataFrame, base: str | None = No
     clean = star.clean_zones(raw)
     path = versions.publish(spark, base, lambda p: write_json_records(clean, p))
     staged = read_staged_zones(spark, path)
-    return StageReport(path, raw.count(), staged.count(), profile_dataset(staged, "clean_zones"))
+    profile = _stored_profile(spark, staged, "clean_zones", base)
+    return StageReport(path, raw.count(), int(profile.first()["rows"]), profile, staged)
 
 
 def read_staged_zones(spark: SparkSession, path: str) -> DataFrame:
@@ -96,8 +109,7 @@ def read_staged_zones(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_stage_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ``trip_records`` and stage the clean trips as CSV; returns the staged trips."""
-    report = stage_clean_trips(spark, star.raw_trips(spark, tables_dir))
-    return read_staged_trips(spark, report.path)
+    return stage_clean_trips(spark, star.raw_trips(spark, tables_dir)).staged
 
 
 def clean_stage_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +123,7 @@ def staged_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = star.clean_trips_of(spark, tables_dir)
     path = workspace.fresh_area(spark, "roundtrip", "trips_csv")
     write_csv(clean, path)
-    return read_staged_trips(spark, path)
+    return read_staged_trips(spark, path, clean.schema)
 
 
 def staged_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,8 +272,7 @@ def run_refresh(spark: SparkSession, raw_trips: DataFrame, raw_zones: DataFrame,
     """
     trips_stage = stage_clean_trips(spark, raw_trips)
     zones_stage = stage_clean_zones(spark, raw_zones)
-    staged_trips = read_staged_trips(spark, trips_stage.path)
-    staged_zones = read_staged_zones(spark, zones_stage.path)
+    staged_trips, staged_zones = trips_stage.staged, zones_stage.staged
 
     # The keyed trips are written once, by the key assignment itself.
     keyed = star.key_trips(staged_trips)
@@ -305,12 +316,12 @@ def star_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- SQL
 
-# The analyst query over the star views: long trips with their zones and total.
-LONG_TRIPS_VIEW_SQL = """
-SELECT p.TripID, t.pickup_location, t.dropoff_location, t.distance, p.total_amount
-FROM payments_view p
-JOIN trips_view t ON p.TripID = t.TripID
-WHERE t.distance > 10.0
+# An analyst's question over the star views: what tolls does each provider pass on, and on which trips?
+TOLLS_BY_PROVIDER_SQL = """
+SELECT VendorID, count(*) AS toll_trips, sum(tolls_amount) AS tolls, avg(distance) AS mean_miles
+FROM admin_view JOIN payments_view USING (TripID) JOIN trips_view USING (TripID)
+WHERE tolls_amount > 0
+GROUP BY VendorID
 """
 
 
@@ -321,7 +332,7 @@ def query_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str) ->
     return spark.sql(sql)
 
 
-def sql_view_query(spark: SparkSession, tables_dir: str, sql: str = LONG_TRIPS_VIEW_SQL) -> DataFrame:
+def sql_view_query(spark: SparkSession, tables_dir: str, sql: str = TOLLS_BY_PROVIDER_SQL) -> DataFrame:
     """Register the star tables as views and run analyst SQL over them."""
     keyed = keyed_trips(spark, tables_dir)
     zones = star.clean_zones_of(spark, tables_dir)
@@ -361,7 +372,10 @@ def refresh_daily_partitions(spark: SparkSession, keyed: DataFrame, table: str)
     )
 
 
-def daily_partition_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the payments fact into a table partitioned by pickup date (only loaded dates replaced)."""
+def daily_partition_refresh(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Load the payments fact into a table partitioned by pickup date (only loaded dates replaced).
+
+    ``base`` is the table's folder, to load into the same table again; a new one by default.
+    """
     return refresh_daily_partitions(spark, keyed_trips(spark, tables_dir),
-                                    workspace.area(spark, STAR, "payments_by_date"))
+                                    base or workspace.fresh_area(spark, STAR, "payments_by_date"))

@@ -114,9 +114,9 @@ def merge_zone_history(spark: SparkSession, files: DataFrame, base: str) -> Data
     return spark.read.parquet(path)
 
 
-def zone_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 zone history from every delivered revision file."""
-    return merge_zone_history(spark, revision_files(spark, tables_dir), workspace.area(spark, "zones", "history"))
+def zone_history_merge(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Type-2 zone history from every delivered revision file, merged into the table under ``base`` (a new one by default)."""
+    return merge_zone_history(spark, revision_files(spark, tables_dir), base or workspace.fresh_area(spark, "zones", "history"))
 
 
 def latest_zones(revisions: DataFrame, files: DataFrame) -> DataFrame:
@@ -135,9 +135,9 @@ def upsert_latest_zones(spark: SparkSession, files: DataFrame, base: str) -> Dat
     return spark.read.parquet(path)
 
 
-def zone_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current locations table after upserting every delivered revision file."""
-    return upsert_latest_zones(spark, revision_files(spark, tables_dir), workspace.area(spark, "zones", "current"))
+def zone_upsert_latest(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Current locations after upserting every revision file into the table under ``base`` (a new one by default)."""
+    return upsert_latest_zones(spark, revision_files(spark, tables_dir), base or workspace.fresh_area(spark, "zones", "current"))
 
 
 def _as_text(name: str, c: Column) -> Column:

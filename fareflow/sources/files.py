@@ -40,6 +40,12 @@ _CSV_OPTIONS = {
 }
 
 
+# Files that the library writes and reads back tell null from empty text by a
+# token of its own, and hold a bounded number of rows each.
+_STAGED_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\\N"}
+ROWS_PER_FILE = 1_000_000
+
+
 def read_csv_strings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """CSV with a header, every column as text.
 
@@ -50,9 +56,12 @@ def read_csv_strings(spark: SparkSession, path: str, multiline: bool = False) ->
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
-    """CSV with a header, read against a fixed schema; malformed rows fail the read."""
+    """CSV with a header, read against a fixed schema; malformed rows fail the read.
+
+    Reads what :func:`write_csv` writes: a cell ``\\N`` is null, an empty one empty text.
+    """
     return (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_STAGED_OPTIONS)
         .option("multiLine", multiline)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
@@ -146,8 +155,8 @@ def read_csv_inferred(spark: SparkSession, path: str, tokens: Iterable[str] = NA
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV part files with a header; text round-trips exactly."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    """Write CSV part files of bounded size with a header; text round-trips exactly and null is ``\\N``."""
+    df.write.mode(mode).options(**_STAGED_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

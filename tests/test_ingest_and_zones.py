@@ -48,7 +48,7 @@ def test_incremental_ingest_resumes_without_repeats(spark, tmp_path):
     files = {f"trips_2020-0{m}_000_000.csv": [HEADER, GOOD, "junk"] for m in (3, 1, 2)}
     lines = lines_df(spark, files)
     base = str(tmp_path / "inc")
-    first = ingest_files_incrementally(spark, lines, base, max_commits=1).collect()
+    first = ingest_files_incrementally(spark, lines, base, files_per_commit=1, max_commits=1).collect()
     assert [r.file_name for r in first] == ["trips_2020-01_000_000.csv"]
     again = ingest_files_incrementally(spark, lines, base).collect()
     twice = ingest_files_incrementally(spark, lines, base).collect()

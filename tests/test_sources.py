@@ -21,12 +21,11 @@ from fareflow.plans.schemas import ZONE_SCHEMA
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    rows = [("a,b", 'say "hi"', 1.1), ("line\nbreak", "  outer  ", -0.000123), ("", "plain", 1e-7)]
+    rows = [("a,b", 'say "hi"', 1.1), ("line\nbreak", "  outer  ", -0.000123), ("", "plain", 1e-7), (None, "null", 2.0)]
     df = spark.createDataFrame(rows, "x string, y string, z double")
     write_csv(df, str(tmp_path / "csv"))
     back = read_csv_typed(spark, str(tmp_path / "csv"), df.schema, multiline=True)
-    got = sorted((r.x or "", r.y, r.z) for r in back.collect())
-    assert got == sorted(rows)
+    assert {tuple(r) for r in back.collect()} == set(rows)
 
 
 def test_csv_missing_tokens_and_whole_float_codes(spark, tmp_path):
