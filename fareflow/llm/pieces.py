@@ -263,7 +263,8 @@ def encode_texts(frame: DataFrame, model_path: str | None = None, text: str = "t
         return [ids, list(map(len, ids)), same]
 
     fields = [StructField("token_ids", ArrayType(IntegerType())), StructField("n_tokens", LongType()), StructField("restored", BooleanType())]
-    return tx.append_columns(frame, text, fields, compute)
+    # Large slices hold more new parts of each length, which then advance together.
+    return tx.append_columns(frame, text, fields, compute, chars=5 * tx.SLICE_CHARS)
 
 
 def decode_texts(frame: DataFrame, model_path: str | None = None, ids: str = "token_ids") -> DataFrame:

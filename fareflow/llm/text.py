@@ -38,10 +38,11 @@ def append_columns(
     column: str,
     fields: list[StructField],
     compute: Callable[[list[str]], list],
+    chars: int = SLICE_CHARS,
 ) -> DataFrame:
     """Add columns computed from the texts of ``column``, row by row.
 
-    ``compute`` gets a list of texts and returns one sequence per field. Other
+    ``compute`` gets texts of about ``chars`` characters and returns one sequence per field. Other
     columns pass through; one that has the name of a new field is replaced.
     """
     made = {field.name.lower() for field in fields}
@@ -55,7 +56,7 @@ def append_columns(
 
         types = [to_arrow_type(field.dataType) for field in fields]
         for batch in batches:
-            for rows, texts in slices(batch, column):
+            for rows, texts in slices(batch, column, chars):
                 values = compute(texts)
                 arrays = [pa.array(value, type=kind) for value, kind in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, *arrays], names=names)
