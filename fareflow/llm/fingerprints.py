@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm import text as tx
-from fareflow.llm.minhash import HASHES, signature
+from fareflow.llm.minhash import HASHES, minimum_hashes
 
 _EMPTY = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint32)
 LOWEST = -(1 << 63)
@@ -40,7 +40,7 @@ def minima(phrases: set[str]) -> np.ndarray:
         return _EMPTY
     codes = np.fromiter((crc32(phrase.encode("utf-8", "replace")) for phrase in phrases), np.uint64, len(phrases))
     mixed = (codes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return signature(mixed ^ mixed >> np.uint64(31))
+    return minimum_hashes(mixed ^ mixed >> np.uint64(31))
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> float:

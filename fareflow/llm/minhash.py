@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm import text as tx
 from fareflow.operators.graph import connected_components
-from fareflow.workspace import shared_root
+from fareflow.workspace import fresh_area, shared_root
 
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
@@ -90,7 +90,7 @@ def shingle_hashes(texts: list[str], width: int) -> list[np.ndarray]:
     return found
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
     """``HASHES`` minimum hashes of a non-empty set."""
     low = (shingles >> np.uint64(32)).astype(np.uint32) ^ shingles.astype(np.uint32)
     least = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint32)
@@ -100,6 +100,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """One 64-bit key per band of ``ROWS`` minimum hashes."""
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for at in range(ROWS):
+        keys = _mix(keys * np.uint64(31) + least.reshape(BANDS, ROWS)[:, at])
+    return keys
+
+
 @cache
 def least_matches(threshold: float, miss: float) -> tuple[int, ...]:
     """Fewest matches after each batch at which the similarity may still reach ``threshold``.
@@ -119,26 +127,33 @@ def least_matches(threshold: float, miss: float) -> tuple[int, ...]:
 
 
 def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    """Per document its set size, a 128-bit digest of the set and its signature."""
+    """Per document its set size, a 128-bit digest of the set, its band keys and its signature.
+
+    The signature keeps the last byte of each minimum hash. Different hashes
+    agree in it once in 256 times, which can only send a few more pairs on to
+    verification.
+    """
     from hashlib import blake2b
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in tx.slices(batch, "text"):
                 sets = shingle_hashes(texts, width)
+                least = [minimum_hashes(own) if len(own) else None for own in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
                         part.column("version"),
                         pa.array([len(own) for own in sets], pa.int64()),
                         pa.array([blake2b(own.tobytes(), digest_size=16).digest() for own in sets], pa.binary()),
-                        pa.array([signature(own).tobytes() if len(own) else None for own in sets], pa.binary()),
+                        pa.array([None if own is None else band_keys(own).tobytes() for own in least], pa.binary()),
+                        pa.array([None if own is None else own.astype(np.uint8).tobytes() for own in least], pa.binary()),
                     ],
-                    names=["id", "version", "n_shingles", "digest", "signature"],
+                    names=["id", "version", "n_shingles", "digest", "bands", "signature"],
                 )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(sketch, f"id {kind}, version long, n_shingles long, digest binary, signature binary")
+    return documents.mapInArrow(sketch, f"id {kind}, version long, n_shingles long, digest binary, bands binary, signature binary")
 
 
 def _band_keys(classes: DataFrame) -> DataFrame:
@@ -146,22 +161,19 @@ def _band_keys(classes: DataFrame) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32)
-            rolled = np.zeros((batch.num_rows, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for at in range(ROWS):
-                rolled = _mix(rolled * np.uint64(31) + rows.reshape(-1, BANDS, ROWS)[:, :, at])
+            found = np.frombuffer(b"".join(batch.column("bands").to_pylist()), dtype=np.int64)
             node = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
             place = pa.array(np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rolled.ravel().astype(np.int64)), place, batch.column("node").take(node)], names=["band", "place", "node"]
+                [pa.array(found), place, batch.column("node").take(node)], names=["band", "place", "node"]
             )
 
     kind = classes.schema["node"].dataType.simpleString()
-    return classes.select("node", "signature").mapInArrow(keys, f"band long, place int, node {kind}")
+    return classes.select("node", "bands").mapInArrow(keys, f"band long, place int, node {kind}")
 
 
 def _signatures(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
 
 
 def _promising(pairs: DataFrame, classes: DataFrame, threshold: float, miss: float) -> DataFrame:
@@ -235,7 +247,8 @@ def _across(
         {"asked": F.lit(True), "ask": F.pmod(own, "asks"), "deal": F.explode(F.sequence(F.lit(0), F.col("deals") - 1))}
     )
     columns = ["band", "deal", "ask", "place", "node", "component", "asked", "large"]
-    dealt = held.select(columns).union(asked.select(columns)).join(classes.select("node", "signature"), "node")
+    known = classes.select("node", "signature", F.lit(None).cast("binary").alias("bands") if best_only else "bands")
+    dealt = held.select(columns).union(asked.select(columns)).join(known, "node")
     if best_only:
         dealt = dealt.withColumn("shingles", F.lit(None).cast("binary"))
     else:
@@ -249,6 +262,7 @@ def _across(
         queries, others = np.flatnonzero(asked), np.flatnonzero(~asked)
         place, large = group.column("place")[0].as_py(), group.column("large")[0].as_py()
         sets = [np.frombuffer(own, dtype=np.uint64) for own in group.column("shingles").to_pylist()] if large else []
+        keys = None if best_only else np.frombuffer(b"".join(group.column("bands").to_pylist()), dtype=np.int64).reshape(-1, BANDS)
         left, right = [], []
         for start in range(0, len(queries), 32):
             some = queries[start : start + 32]
@@ -266,8 +280,7 @@ def _across(
                 a, b = a[order][first], b[order][first]
             elif place:
                 # A pair that shares an earlier band is found there.
-                same = (signatures[a, : place * ROWS] == signatures[b, : place * ROWS]).reshape(-1, place, ROWS)
-                new = ~same.all(axis=2).any(axis=1)
+                new = (keys[a, :place] != keys[b, :place]).all(axis=1)
                 a, b = a[new], b[new]
             if large:
                 linked = np.fromiter((_alike(sets[x], sets[y], percent) for x, y in zip(a, b, strict=True)), bool, len(a))
@@ -307,6 +320,13 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
     return pairs.join(left, "a").join(right, "b").mapInArrow(compare, pairs.select("a", "b").schema).distinct().checkpoint()
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` after ``links`` have joined some of the components."""
+    one, other = groups.toDF("a", "src"), groups.toDF("b", "dst")
+    roots = connected_components(links.join(one, "a").join(other, "b").select("src", "dst")).toDF("component", "root")
+    return groups.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component")).checkpoint()
+
+
 def near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, miss: float = 1e-5
 ) -> DataFrame:
@@ -327,23 +347,25 @@ def near_duplicates(
     classes = (
         sketches.where("n_shingles > 0 AND id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        .agg(F.min("id").alias("node"), *(F.first(name).alias(name) for name in ("n_shingles", "bands", "signature")))
         .checkpoint()
     )
     members = _band_keys(classes)
     pivots = members.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
     members = members.join(pivots.drop("last"), "band").checkpoint()
     pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    # Only texts that share a band are read again, so they are set apart once.
+    texts = fresh_area(documents.sparkSession, "near_duplicates")
+    rows.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi").write.parquet(texts, compression="zstd")
+    rows = documents.sparkSession.read.schema(rows.schema).parquet(texts)
     links = _verified(_promising(pairs, classes, threshold, miss).checkpoint(), rows, width, percent)
     members = members.drop("pivot")
-    groups = connected_components(links.toDF("src", "dst"))
+    groups = _merged(classes.select("node", F.col("node").alias("component")), links)
     for best_only in (True, False):
-        placed = members.join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-        placed = placed.select("band", "place", "node", F.coalesce("component", "node").alias("component")).checkpoint()
+        placed = members.join(groups, "node").select("band", "place", "node", "component").checkpoint()
         open_pairs, sure = _across(placed, classes, rows, width, percent, miss, best_only)
-        links = links.union(sure).union(_verified(open_pairs, rows, width, percent))
-        groups = connected_components(links.toDF("src", "dst"))
-    named = classes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
+        groups = _merged(groups, sure.union(_verified(open_pairs, rows, width, percent)))
+    named = classes.select("digest", "node").join(groups, "node").select("digest", "component")
     return (
         sketches.join(named, "digest", "left")
         .withColumn("component", F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")))
