@@ -598,13 +598,19 @@ def stratified_trip_sample(spark: SparkSession, tables_dir: str, fraction: float
     """A reproducible ``fraction`` sample of clean trips, taken within each month and pickup borough.
 
     Each trip is kept when a seeded hash of all its values falls below the
-    fraction, so every stratum is sampled at the same rate independently, the
-    same input always gives the same sample, and no stratum is gathered.
+    fraction, so every stratum is sampled at the same rate. The trip with the
+    smallest hash of its stratum always stays, so small strata are represented
+    too. The same input always gives the same sample, and no stratum is gathered.
     """
     trips = _trips(spark, tables_dir)
     cols = trips.columns
     trips = zone_attribute(trips, _zones(spark, tables_dir), "PULocationID", "Borough", "pickup_borough")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(1_000_000))
-    return trips.where(bucket < F.lit(int(round(fraction * 1_000_000)))).select(
-        month_text(F.col("pickup_time")).alias("month"), "pickup_borough", *cols
-    )
+    steps = 1 << 40
+    trips = trips.withColumns({
+        "month": month_text(F.col("pickup_time")),
+        "_draw": F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(steps)),
+    })
+    least = trips.groupBy(F.col("month").alias("_month"), F.col("pickup_borough").alias("_borough")).agg(F.min("_draw").alias("_least"))
+    same = F.col("month").eqNullSafe(F.col("_month")) & F.col("pickup_borough").eqNullSafe(F.col("_borough"))
+    chosen = (F.col("_draw") < F.lit(int(fraction * steps))) | (F.col("_draw") == F.col("_least"))
+    return trips.join(least, same).where(chosen).select("month", "pickup_borough", *cols)

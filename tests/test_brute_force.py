@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from fareflow.plans import csv_ingest, profiling, zones
+from fareflow.plans import csv_ingest, profiling, reports, zones
 
 COLS = ["LocationID", "Borough", "Zone", "service_zone", "latitude", "longitude"]
 
@@ -152,3 +152,14 @@ def test_refresh_run_stage_counts_match_reference_sql(spark, odd):
     assert got == expected
     # A second run publishes new versions and reports the same counts.
     assert {r.stage: r.rows for r in staging.star_refresh_run(spark, odd).collect()} == expected
+
+
+def test_sample_has_every_stratum_and_is_reproducible(spark, odd):
+    every = [tuple(row) for row in reports.stratified_trip_sample(spark, odd, fraction=1.0).collect()]
+    sample = [tuple(row) for row in reports.stratified_trip_sample(spark, odd).collect()]
+    again = [tuple(row) for row in reports.stratified_trip_sample(spark, odd).collect()]
+    strata = {row[:2] for row in every}
+    assert {row[:2] for row in sample} == strata
+    assert set(sample) <= set(every) and len(set(sample)) == len(sample)
+    assert len(sample) <= len(strata) + 0.03 * len(every)
+    assert set(again) == set(sample)
