@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fareflow.operators.graph import connected_components, damped_flow_rank
@@ -92,3 +93,13 @@ def test_complete_mode_results_and_late_audit(spark, tmp_path):
     audit = audit_late_rows(stream(), str(tmp_path / "a"), str(tmp_path / "ac"), delay_seconds=3600)
     assert [(str(r.pickup_date), r.late_rows) for r in audit.collect()] == [("2020-01-01", 1)]
     assert audit.where(F.col("late_rows") > 1).count() == 0
+
+
+def test_hourly_counts_refuse_unparseable_pickup_times(spark):
+    # Made-up records; the second time is broken on purpose.
+    schema = "PULocationID long, lpep_pickup_datetime string, total_amount double"
+    good = (7, "2020-01-05 10:15:00", 12.5)
+    counted = zone_hourly_counts(spark.createDataFrame([good, good], schema)).collect()
+    assert [(row.pickup_zone_id, row.pickups, row.revenue) for row in counted] == [(7, 2, 25.0)]
+    with pytest.raises(Exception, match="unparseable timestamp"):
+        zone_hourly_counts(spark.createDataFrame([good, (7, "2020-13-45 10:15", 1.0)], schema)).collect()
