@@ -1,9 +1,9 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Both algorithms keep one row per node and one row per edge and iterate with
-joins and aggregations.  Each iteration's node table is checkpointed to the
-session's checkpoint folder, which cuts the lineage so that plans stay flat
-and a lost executor only recomputes one step.
+joins and aggregations.  Each iteration's tables are written to the session's
+checkpoint folder, which cuts the lineage so that plans stay flat and a lost
+executor only recomputes one step.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.workspace import shared_root
+from fareflow.workspace import StepTables, fresh_area, shared_root, stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -75,24 +75,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge is left.  Rounds grow with the logarithm of the number of nodes, also
     on long chains.
     """
-    ends = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
-    labels = _cut(ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("component", F.col("node")))
-    links = _cut(ends.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
-    while not links.isEmpty():
-        neighbours = links.union(links.select("dst", "src"))
-        roots = _cut(neighbours.groupBy("src").agg(F.least("src", F.min("dst")).alias("root")).withColumnRenamed("src", "node"))
-        while True:
-            above = roots.select(F.col("node").alias("root"), F.col("root").alias("_above"))
-            lifted = _cut(roots.join(above, "root").select("node", F.col("_above").alias("root"), (F.col("_above") != F.col("root")).alias("_moved")))
-            roots = lifted.drop("_moved")
-            if lifted.where("_moved").isEmpty():
-                break
-        root_of = roots.select(F.col("node").alias("component"), "root")
-        labels = _cut(labels.join(root_of, "component", "left").select("node", F.coalesce("root", "component").alias("component")))
-        source = roots.select(F.col("node").alias("src"), F.col("root").alias("_src"))
-        target = roots.select(F.col("node").alias("dst"), F.col("root").alias("_dst"))
-        links = _cut(
-            links.join(source, "src").join(target, "dst").where("_src != _dst")
-            .select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst")).distinct()
-        )
-    return labels
+    spark = edges.sparkSession
+    with StepTables(spark, "component_steps") as steps:
+        ends = steps.store(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst"))
+        labels = ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("component", F.col("node"))
+        links = ends.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+        links = steps.store(links)
+        while not links.isEmpty():
+            roots = _roots(links, steps)
+            root_of = roots.select(F.col("node").alias("component"), "root")
+            labels = steps.store(labels.join(root_of, "component", "left").select("node", F.coalesce("root", "component").alias("component")))
+            source = roots.select(F.col("node").alias("src"), F.col("root").alias("_src"))
+            target = roots.select(F.col("node").alias("dst"), F.col("root").alias("_dst"))
+            links = steps.store(
+                links.join(source, "src").join(target, "dst").where("_src != _dst")
+                .select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst")).distinct()
+            )
+        return stored(labels, fresh_area(spark, "components"))
+
+
+def _roots(links: DataFrame, steps: StepTables) -> DataFrame:
+    """``node`` and ``root``: where the pointers to each node's smallest neighbour end."""
+    neighbours = links.union(links.select("dst", "src"))
+    roots = steps.store(neighbours.groupBy("src").agg(F.least("src", F.min("dst")).alias("root")).withColumnRenamed("src", "node"))
+    while True:
+        above = roots.select(F.col("node").alias("root"), F.col("root").alias("_above"))
+        lifted = steps.store(roots.join(above, "root").select("node", F.col("_above").alias("root"), (F.col("_above") != F.col("root")).alias("_moved")))
+        roots = lifted.drop("_moved")
+        if lifted.where("_moved").isEmpty():
+            return roots

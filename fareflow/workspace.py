@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -52,3 +52,36 @@ def run_id() -> str:
 def fresh_area(spark: SparkSession, *parts: str) -> str:
     """A new, never used sub-folder for one run."""
     return area(spark, *parts, run_id())
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, which must be new, and return it as read from there.
+
+    This cuts the lineage like a checkpoint.  Unlike one, the table is compressed,
+    its size is known to later joins, and small files are read many to a task.
+    """
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class StepTables:
+    """Tables that one job hands from step to step; leaving the ``with`` block removes them.
+
+    What the job returns must not read them: store that outside with :func:`stored`.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._base = fresh_area(spark, job)
+        self._count = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        return stored(df, f"{self._base}/{self._count}")
+
+    def __enter__(self) -> StepTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._base)
+        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
