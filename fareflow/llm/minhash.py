@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm import text as tx
 from fareflow.operators.graph import connected_components
-from fareflow.workspace import fresh_area, shared_root
+from fareflow.workspace import StepTables, fresh_area, stored
 
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
@@ -221,7 +221,7 @@ def _alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
 
 
 def _across(
-    members: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int, miss: float, best_only: bool
+    members: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int, miss: float, best_only: bool, steps: StepTables
 ) -> tuple[DataFrame, DataFrame]:
     """Pairs between different components of a band: those still to verify, and verified links.
 
@@ -240,7 +240,7 @@ def _across(
         .where("n > most")
         .select("band", "main", (F.lit(not best_only) & (F.col("n") > SMALL)).alias("large"), F.ceil(F.col("n") / BLOCK).alias("deals"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("asks"))
     )
-    rows = members.join(bands, "band").checkpoint()
+    rows = steps.store(members.join(bands, "band"))
     own = F.xxhash64("node")
     held = rows.withColumns({"asked": F.lit(False), "deal": F.pmod(own, "deals"), "ask": F.explode(F.sequence(F.lit(0), F.col("asks") - 1))})
     asked = rows.where("component != main").withColumns(
@@ -296,11 +296,11 @@ def _across(
 
     kind = members.schema["node"].dataType.simpleString()
     found = dealt.groupBy("band", "deal", "ask").applyInArrow(compare, f"a {kind}, b {kind}, sure boolean")
-    found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "sure").where("a != b").distinct().checkpoint()
+    found = steps.store(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "sure").where("a != b").distinct())
     return found.where("NOT sure").drop("sure"), found.where("sure").drop("sure")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int, steps: StepTables) -> DataFrame:
     """Pairs whose full shingle sets are at least ``percent`` of their union alike."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,17 +314,41 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
                 yield part.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.join(wanted, "id", "left_semi").distinct().checkpoint()
+    texts = steps.store(documents.join(wanted, "id", "left_semi").distinct())
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, pairs.select("a", "b").schema).distinct().checkpoint()
+    return steps.store(pairs.join(left, "a").join(right, "b").mapInArrow(compare, pairs.select("a", "b").schema).distinct())
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(groups: DataFrame, links: DataFrame, steps: StepTables) -> DataFrame:
     """``node`` and ``component`` after ``links`` have joined some of the components."""
     one, other = groups.toDF("a", "src"), groups.toDF("b", "dst")
     roots = connected_components(links.join(one, "a").join(other, "b").select("src", "dst")).toDF("component", "root")
-    return groups.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component")).checkpoint()
+    return steps.store(groups.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component")))
+
+
+def _components(rows: DataFrame, sketches: DataFrame, width: int, percent: int, miss: float, steps: StepTables) -> DataFrame:
+    """``digest`` and ``component`` of every distinct shingle set."""
+    threshold = percent / 100
+    classes = steps.store(
+        sketches.where("n_shingles > 0 AND id IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min("id").alias("node"), *(F.first(name).alias(name) for name in ("n_shingles", "bands", "signature")))
+    )
+    members = _band_keys(classes)
+    pivots = members.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
+    members = steps.store(members.join(pivots.drop("last"), "band"))
+    pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    # Only texts that share a band are read again, so they are set apart once.
+    rows = steps.store(rows.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi"))
+    links = _verified(steps.store(_promising(pairs, classes, threshold, miss)), rows, width, percent, steps)
+    members = members.drop("pivot")
+    groups = _merged(classes.select("node", F.col("node").alias("component")), links, steps)
+    for best_only in (True, False):
+        placed = steps.store(members.join(groups, "node").select("band", "place", "node", "component"))
+        open_pairs, sure = _across(placed, classes, rows, width, percent, miss, best_only, steps)
+        groups = _merged(groups, sure.union(_verified(open_pairs, rows, width, percent, steps)), steps)
+    return classes.select("digest", "node").join(groups, "node").select("digest", "component")
 
 
 def near_duplicates(
@@ -340,32 +364,11 @@ def near_duplicates(
     without a key. Rows that share a key are grouped each by its own text, which
     ``version``, a hash of it, tells apart.
     """
-    shared_root(documents.sparkSession)  # names the checkpoint folder where a local session has none
-    threshold = percent / 100
+    spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketches = _sketches(rows.withColumn("version", F.xxhash64("text")), width).checkpoint()
-    classes = (
-        sketches.where("n_shingles > 0 AND id IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("id").alias("node"), *(F.first(name).alias(name) for name in ("n_shingles", "bands", "signature")))
-        .checkpoint()
-    )
-    members = _band_keys(classes)
-    pivots = members.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
-    members = members.join(pivots.drop("last"), "band").checkpoint()
-    pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    # Only texts that share a band are read again, so they are set apart once.
-    texts = fresh_area(documents.sparkSession, "near_duplicates")
-    rows.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi").write.parquet(texts, compression="zstd")
-    rows = documents.sparkSession.read.schema(rows.schema).parquet(texts)
-    links = _verified(_promising(pairs, classes, threshold, miss).checkpoint(), rows, width, percent)
-    members = members.drop("pivot")
-    groups = _merged(classes.select("node", F.col("node").alias("component")), links)
-    for best_only in (True, False):
-        placed = members.join(groups, "node").select("band", "place", "node", "component").checkpoint()
-        open_pairs, sure = _across(placed, classes, rows, width, percent, miss, best_only)
-        groups = _merged(groups, sure.union(_verified(open_pairs, rows, width, percent)))
-    named = classes.select("digest", "node").join(groups, "node").select("digest", "component")
+    sketches = stored(_sketches(rows.withColumn("version", F.xxhash64("text")), width), fresh_area(spark, "text_sketches"))
+    with StepTables(spark, "near_duplicate_steps") as steps:
+        named = stored(_components(rows, sketches, width, percent, miss, steps), fresh_area(spark, "near_duplicates"))
     return (
         sketches.join(named, "digest", "left")
         .withColumn("component", F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")))
