@@ -119,6 +119,30 @@ def zone_history_merge(spark: SparkSession, tables_dir: str, base: str | None =
     return merge_zone_history(spark, revision_files(spark, tables_dir), base or workspace.fresh_area(spark, "zones", "history"))
 
 
+def revenue_by_zone_version(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone id and the name the zone had at pickup.
+
+    The versions of one id do not overlap, so each trip meets at most one; a
+    trip without a valid version counts under a null name. The history is small
+    and broadcast behind a size check, so trips are only shuffled as sums.
+    """
+    versions_ = bounded_broadcast(
+        history.select(F.col("LocationID").alias("_id"), F.col("Zone").alias("pickup_zone"), "valid_from", "valid_to"), base=history
+    )
+    valid = (
+        (F.col("PULocationID") == F.col("_id")) & (F.col("pickup_time") >= F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (F.col("pickup_time") < F.col("valid_to")))
+    )
+    return trips.join(versions_, valid, "left").groupBy(F.col("PULocationID").alias("pickup_zone_id"), "pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+
+
+def zone_trip_revenue_by_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per pickup zone under the name it had when each trip happened."""
+    return revenue_by_zone_version(star.clean_trips_of(spark, tables_dir), zone_history_merge(spark, tables_dir))
+
+
 def latest_zones(revisions: DataFrame, files: DataFrame) -> DataFrame:
     """Per zone id ever seen, the values of the latest file that contains it."""
     rows = _latest_row_per_zone(revisions, files)

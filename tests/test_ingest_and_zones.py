@@ -12,7 +12,7 @@ from fareflow.plans.csv_ingest import (
     store_classified,
     trip_records_of_lines,
 )
-from fareflow.plans.zones import columnar_json_rows, latest_zones, zone_history
+from fareflow.plans.zones import columnar_json_rows, latest_zones, revenue_by_zone_version, zone_history
 
 HEADER = ("VendorID,lpep_pickup_datetime,lpep_dropoff_datetime,store_and_fwd_flag,RatecodeID,PULocationID,"
           "DOLocationID,passenger_count,trip_distance,fare_amount,extra,mta_tax,tip_amount,tolls_amount,ehail_fee,"
@@ -84,3 +84,16 @@ def test_history_opens_and_closes_versions(spark):
     ]
     latest = {r.LocationID: (r.Zone, r.last_file) for r in latest_zones(columnar_json_rows(files), files).collect()}
     assert latest == {1: ("A2", "f3"), 2: ("B", "f3")}
+
+
+def test_trips_count_under_the_zone_name_valid_at_pickup(spark):
+    day = [dt.datetime(2020, 1, d) for d in range(1, 8)]
+    history = spark.createDataFrame(
+        [(1, "A", day[1], day[2]), (1, "B", day[2], day[3]), (1, "A", day[4], None), (2, None, day[0], None)],
+        "LocationID int, Zone string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    trips = spark.createDataFrame(
+        [(1, day[0], 1.0), (1, day[1], 2.0), (1, day[2], 4.0), (1, day[3], 8.0), (1, day[4], 16.0), (1, day[6], -1.0),
+         (2, day[1], 3.0), (9, day[1], 5.0)],
+        "PULocationID int, pickup_time timestamp_ntz, total_amount double")
+    found = {tuple(r) for r in revenue_by_zone_version(trips, history).collect()}
+    assert found == {(1, None, 2, 9.0), (1, "A", 3, 17.0), (1, "B", 1, 4.0), (2, None, 1, 3.0), (9, None, 1, 5.0)}
