@@ -3,15 +3,12 @@
 Training and scoring run on Spark ML (random forests, k-means,
 linear regression); feature engineering is DataFrame expressions.  Train
 and test rows are split by ``TripID % 5`` (test when 0), so the split is
-reproducible and independent of partitioning.  Each job also scores a
-simple baseline on a held-out part of the training rows and keeps the
-baseline when the model does not beat it, so a model never does worse than
-the rule it is meant to improve on.
+reproducible and independent of partitioning.  The demand forecast is split
+by date instead, and keeps last week's count where that does better.
 """
 
 from __future__ import annotations
 
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
