@@ -1,20 +1,19 @@
-"""Removal of passages that recur across documents, by content-defined chunks of lines.
-
-A document is cut into chunks of whole lines. A rolling hash over the hashes of
-neighbouring lines chooses the cuts, so they depend on the lines around them
-alone and a passage is cut alike wherever it stands; a line that is a
-paragraph by itself is always its own chunk. Chunks with equal digests are
-compared byte for byte with their first occurrence, which stays; the others go
-where they add up to a passage.
+"""Removal of passages that recur across documents, found by rolling hashes over words.
+
+A word goes if it lies in a run of ``min_words`` words that stood in the corpus
+before. Comparing every such run would take a row per word, so a first pass
+looks at short seeds only. The content chooses them: in each run the seed with
+the least hash counts, so two equal runs always share one, wherever they stand.
+Only runs around seeds that several documents have are then compared, by digests
+of 96 bits.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from hashlib import blake2b
-from typing import NamedTuple
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
@@ -22,154 +21,183 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fareflow.llm import text as tx
-
-#: One cut in so many short lines, on average.
-LINES_PER_CHUNK = 2
-#: A line of so many words is a chunk of its own.
-PARAGRAPH_WORDS = 15
-
-
-class Chunk(NamedTuple):
-    start: int
-    end: int
-    words: int
-    body: str
-
-    @property
-    def digest(self) -> int:
-        own = blake2b(self.body.encode("utf-8", "replace"), digest_size=8).digest()
-        return int.from_bytes(own, "little", signed=True)
-
-
-def chunk_lines(lines: list[str]) -> list[Chunk]:
-    """Cut lines into chunks; lines without words belong to a chunk but not to its body."""
-    chunks: list[Chunk] = []
-    body: list[str] = []
-    start = words = rolled = 0
-
-    def close(end: int) -> None:
-        nonlocal start, words
-        if body:
-            chunks.append(Chunk(start, end, words, "\n".join(body)))
-            body.clear()
-            start, words = end, 0
-
-    for at, line in enumerate(lines):
+from fareflow.workspace import StepTables, fresh_area, stored
+
+SEED_WORDS = 12
+#: Odd multipliers of the rolling hashes: over characters, seeds and both digests of a run.
+CHARACTER, SEED, RUN, CHECK = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93
+
+
+@cache
+def spaces() -> np.ndarray:
+    """For every code point, whether it parts words."""
+    return np.fromiter((chr(point).isspace() for point in range(0x110000)), dtype=bool, count=0x110000)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(RUN)
+    return values ^ (values >> np.uint64(29))
+
+
+def rolled(words: np.ndarray, width: int, factor: int) -> np.ndarray:
+    """Hash of the ``width`` words from each place on."""
+    total = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+    for step in range(width):
+        total *= np.uint64(factor)
+        total += words[step : step + len(total)]
+    return mixed(total)
+
+
+def extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """Least or greatest of the ``width`` values from each place on."""
+    found = values[: max(len(values) - width + 1, 0)].copy()
+    for step in range(1, width):
+        pick(found, values[step : step + len(found)], out=found)
+    return found
+
+
+class Words:
+    """Hashes of the words of several texts in one array, and the text that each belongs to."""
+
+    def __init__(self, texts: list[str], width: int):
+        codes = tx.code_points("".join(f"{text}\n" for text in texts))
+        edges = np.flatnonzero(np.diff(spaces()[codes], prepend=True))
+        starts, ends = edges[::2], edges[1::2]
+        powers = np.full(len(codes), CHARACTER, np.uint64).cumprod()
+        sums = np.concatenate((np.zeros(1, np.uint64), ((codes + np.uint64(1)) * powers).cumsum()))
+        back = np.full(len(codes), pow(CHARACTER, -1, 1 << 64), np.uint64).cumprod()
+        self.hashes = mixed((sums[ends] - sums[starts]) * back[starts])
+        stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        self.bounds = np.concatenate(([0], np.searchsorted(starts, stops)))
+        self.owner = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        self.width = width
+        count = max(len(starts) - width + 1, 0)
+        #: Whether the run from each place on lies in one text.
+        self.whole = self.owner[:count] == self.owner[len(starts) - count :]
+
+    def first_places(self, digests: np.ndarray) -> np.ndarray:
+        """For each place, the first one in the same text with an equal digest."""
+        own = digests + self.owner[: len(digests)].astype(np.uint64) * np.uint64(CHECK)
+        _, first, group = np.unique(own, return_index=True, return_inverse=True)
+        return first[group]
+
+    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the seed at each place, and whether it is the least of a run."""
+        size = min(SEED_WORDS, self.width)
+        found, span = rolled(self.hashes, size, SEED), self.width - size + 1
+        least = np.where(self.whole, extreme(found, span, np.minimum), np.uint64(0))
+        edge = np.zeros(span - 1, np.uint64)
+        chosen = extreme(np.concatenate((edge, least, edge)), span, np.maximum)[: len(found)]
+        return found[: len(chosen)], (chosen == found[: len(chosen)]) & (chosen > 0)
+
+    def runs_around(self, seeds: np.ndarray) -> np.ndarray:
+        """Whether the run from each place on holds one of the marked ``seeds``."""
+        span = self.width - min(SEED_WORDS, self.width) + 1
+        before = np.concatenate(([0], np.cumsum(seeds)))
+        return (before[span:] > before[:-span])[: len(self.whole)] & self.whole
+
+    def repeated(self, marked: np.ndarray) -> np.ndarray:
+        """Whether each word lies in a run that is ``marked`` or, without overlap, stood in its text before."""
+        if not len(self.whole):
+            return np.zeros(len(self.hashes), bool)
+        first = self.first_places(rolled(self.hashes, self.width, RUN))
+        gone = self.whole & (marked[first] | (np.arange(len(first)) - first >= self.width))
+        edge = np.zeros(self.width, np.int64)
+        before = np.cumsum(np.concatenate((edge, gone, edge[1:])))
+        return before[self.width :] > before[: -self.width]
+
+
+def without_words(text: str, gone: np.ndarray) -> tuple[str, int]:
+    """The text without the lines whose words are all ``gone``, and the number of these lines."""
+    lines = text.split("\n")
+    if gone.all():
+        return "", len(lines)
+    kept, at = [], 0
+    for line in lines:
         count = len(line.split())
-        if not count:
-            continue
-        if count >= PARAGRAPH_WORDS:
-            close(at)
-        body.append(line)
-        words += count
-        own = zlib.crc32(line.encode("utf-8", "replace"))
-        if count >= PARAGRAPH_WORDS or (own * 0x9E3779B1 + rolled >> 7) % LINES_PER_CHUNK == 0:
-            close(at + 1)
-        rolled = own
-    close(len(lines))
-    return chunks
-
-
-def keep_lines(lines: list[str], repeated: set[int], min_words: int) -> list[str]:
-    """Lines without the runs of ``repeated`` chunks that have at least ``min_words`` words together."""
-    gone: set[int] = set()
-    run: list[Chunk] = []
-    for place, chunk in enumerate([*chunk_lines(lines), None]):
-        if chunk is not None and place in repeated:
-            run.append(chunk)
-            continue
-        if sum(x.words for x in run) >= min_words:
-            gone.update(at for x in run for at in range(x.start, x.end))
-        run.clear()
-    return [line for at, line in enumerate(lines) if at not in gone]
+        own = gone[at : at + count] if count else gone[max(at - 1, 0) : at + 1]
+        at += count
+        if not own.all():
+            kept.append(line)
+    return "\n".join(kept), len(lines) - len(kept)
 
 
 def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 40) -> DataFrame:
-    """Remove from ``text`` every passage that stood in the corpus before.
+    """Remove from ``text`` every passage of at least ``min_words`` words that stood in the corpus before.
 
-    The first occurrence, by ``key`` (null first) and place, stays. A passage is a
-    run of repeated chunks of at least ``min_words`` words, so single headings
-    and licence lines stay. Adds ``removed_lines``; null text stays null, and
-    rows that agree in key and text count as one document.
+    The first occurrence, by ``key`` (null first) and place, stays, and so do shorter
+    repeats such as headings and licence lines. Spacing does not count. Adds
+    ``removed_lines``; null text stays null, and rows that agree in key and text
+    count as one document.
     """
     names = [name for name in documents.columns if name.lower() != "removed_lines"]
     documents = documents.select(*(F.col(f"`{name}`") for name in names))
     rows = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("body"))
-    keyed = f"id {rows.schema['id'].dataType.simpleString()}, version long, place int, digest long"
+    keyed = f"id {rows.schema['id'].dataType.simpleString()}, version long"
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in tx.slices(batch, "body"):
-                own, place, digest = [], [], []
-                for row, value in enumerate(texts):
-                    for at, chunk in enumerate(chunk_lines(value.split("\n"))):
-                        own.append(row)
-                        place.append(at)
-                        digest.append(chunk.digest)
-                held = part.select(["id", "version"]).take(pa.array(own, pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [*held.columns, pa.array(place, pa.int32()), pa.array(digest, pa.int64())],
-                    names=["id", "version", "place", "digest"],
-                )
-
-    chunks = rows.mapInArrow(digests, keyed)
-    at = F.struct("id", "version", "place")
-    repeated = chunks.groupBy("digest").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = (
-        chunks.join(repeated, "digest")
-        .groupBy("id", "version")
-        .agg(F.collect_set(F.struct("place", "digest", (at == F.col("first")).alias("first"))).alias("marks"))
-    )
-
-    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                words = Words(texts, min_words)
+                found, chosen = words.seeds()
+                at = np.flatnonzero(chosen)
+                at = at[np.unique(found[at] + words.owner[at].astype(np.uint64) * np.uint64(CHECK), return_index=True)[1]]
+                held = part.select(["id", "version"]).take(pa.array(words.owner[at]))
+                yield pa.RecordBatch.from_arrays([*held.columns, pa.array(found[at].view(np.int64))], names=["id", "version", "seed"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in tx.slices(batch, "body"):
-                own, marks, found = [], [], []
-                for row, (value, held) in enumerate(zip(texts, part.column("marks").to_pylist(), strict=True)):
-                    cut = chunk_lines(value.split("\n"))
-                    for mark in held:
-                        own.append(row)
-                        marks.append(mark)
-                        found.append(cut[mark["place"]].body)
-                kept = part.select(["id", "version"]).take(pa.array(own, pa.int64()))
+                words = Words(texts, min_words)
+                shared = part.column("seeds")
+                found, chosen = words.seeds()
+                at = np.flatnonzero(chosen)
+                chosen[at] = np.isin(found[at], shared.flatten().to_numpy().view(np.uint64))
+                digest = rolled(words.hashes, min_words, RUN)
+                at = np.flatnonzero(words.runs_around(chosen) & (words.first_places(digest) == np.arange(len(digest))))
+                check = rolled(words.hashes, min_words, CHECK)[at].astype(np.uint32).view(np.int32)
+                held = part.select(["id", "version"]).take(pa.array(words.owner[at]))
+                place = (at - words.bounds[words.owner[at]]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        *kept.columns,
-                        pa.array([x["place"] for x in marks], pa.int32()),
-                        pa.array([x["digest"] for x in marks], pa.int64()),
-                        pa.array([x["first"] for x in marks], pa.bool_()),
-                        pa.array(found, pa.string()),
-                    ],
-                    names=["id", "version", "place", "digest", "first", "chunk"],
+                    [*held.columns, pa.array(place), pa.array(digest[at].view(np.int64)), pa.array(check)],
+                    names=["id", "version", "place", "digest", "check"],
                 )
 
-    same = [F.col("d.id").eqNullSafe(F.col("m.id")), F.col("d.version") == F.col("m.version")]
-    suspects = (
-        rows.alias("d")
-        .join(marked.alias("m"), same)
-        .select("d.id", "d.version", "d.body", "m.marks")
-        .mapInArrow(bodies, f"{keyed}, first boolean, chunk string")
-        .checkpoint()
-    )
-    originals = suspects.where("first").select("digest", F.col("chunk").alias("original")).distinct()
-    copies = (
-        suspects.where("NOT first")
-        .join(originals, "digest")
-        .where(F.col("chunk") == F.col("original"))
-        .groupBy("id", "version")
-        .agg(F.collect_set("place").alias("repeated"))
-    )
+    with StepTables(documents.sparkSession, "repeated_passages") as steps:
+        found = steps.store(rows.mapInArrow(seeds, f"{keyed}, seed long"))
+        shared = found.groupBy("seed").count().where("count > 1").select("seed")
+        around = found.join(shared, "seed").groupBy("id", "version").agg(F.collect_set("seed").alias("seeds"))
+        same = [F.col("d.id").eqNullSafe(F.col("m.id")), F.col("d.version") == F.col("m.version")]
+        compared = steps.store(
+            rows.alias("d")
+            .join(around.alias("m"), same)
+            .select("d.id", "d.version", "d.body", "m.seeds")
+            .mapInArrow(runs, f"{keyed}, place int, digest long, check int")
+        )
+        at = F.struct("id", "version")
+        firsts = compared.groupBy("digest", "check").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
+        copies = stored(
+            compared.join(firsts.drop("last"), ["digest", "check"])
+            .where(at != F.col("first"))
+            .groupBy("id", "version")
+            .agg(F.collect_set("place").alias("repeated")),
+            fresh_area(documents.sparkSession, "repeated_places"),
+        )
     schema = StructType([*documents.schema.fields, StructField("removed_lines", LongType())])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in tx.slices(batch, text):
-                kept, removed = [], []
-                for value, places in zip(texts, part.column("repeated").to_pylist(), strict=True):
-                    lines = value.split("\n")
-                    left = keep_lines(lines, set(places), min_words) if places else lines
-                    kept.append("\n".join(left))
-                    removed.append(len(lines) - len(left))
+                words = Words(texts, min_words)
+                marked = np.zeros(len(words.hashes), bool)
+                places = part.column("repeated")
+                sizes = pa.compute.fill_null(pa.compute.list_value_length(places), 0).to_numpy()
+                marked[places.flatten().to_numpy() + np.repeat(words.bounds[:-1], sizes)] = True
+                gone = words.repeated(marked)
+                touched = set(words.owner[gone].tolist())
+                kept, removed = list(texts), [0] * len(texts)
+                for row in touched:
+                    kept[row], removed[row] = without_words(texts[row], gone[words.bounds[row] : words.bounds[row + 1]])
                 column = pa.array(kept, pa.string())
                 column = pa.compute.if_else(part.column(text).is_null(), pa.scalar(None, pa.string()), column)
                 arrays = [column if name == text else part.column(name) for name in names]

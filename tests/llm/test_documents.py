@@ -123,10 +123,24 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed_lines", F.lit("old"))
     found = {row.doc_id: row for row in lines.drop_repeated_passages(frame).collect()}
     assert found[1].text == rows[0][1] and found[3].text == rows[2][1]
-    assert found[2].removed_lines >= 6 and found[4].text == "short\nAll rights reserved."
+    assert found[2].removed_lines == 9 and found[4].text == "short\nAll rights reserved."
     assert found[5].text == "All rights reserved." and found[6].text is None and found[7].text == ""
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(8)
+    rows, left = [], {}
+    for at in range(0, 60, 2):
+        size = rng.randrange(3, 14)
+        words = sentence(rng, rng.randrange(51, 61)).split()
+        passage = [" ".join(words[start : start + size]) for start in range(0, len(words), size)]
+        around = [[sentence(rng, 9 + 20 * (at % 4)) for _ in range(2)] for _ in range(2)]
+        rows += [(at + own, "\n".join([around[own][0], *passage, around[own][1]])) for own in range(2)]
+        left |= {at: rows[-2][1], at + 1: "\n".join(around[1])}
+    found = lines.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.text for row in found} == left
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, documents):
     model = pieces.load_model(pieces.default_model_path())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model_path())
