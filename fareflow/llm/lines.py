@@ -10,6 +10,7 @@ of 96 bits.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -107,8 +108,16 @@ class Words:
         return before[self.width :] > before[: -self.width]
 
 
+def without_words_in_line(line: str, gone: np.ndarray) -> str:
+    """The line without the words that are ``gone``; what stays keeps its spacing."""
+    spans = [found.span() for found in re.finditer(r"\S+", line)]
+    befores = [0, *(end for _, end in spans)]
+    left = "".join(line[before:end] for before, (_, end), out in zip(befores, spans, gone, strict=False) if not out)
+    return left.lstrip() if gone[0] else left
+
+
 def without_words(text: str, gone: np.ndarray) -> tuple[str, int]:
-    """The text without the lines whose words are all ``gone``, and the number of these lines."""
+    """The text without the words that are ``gone``, and the number of lines of which nothing is left."""
     lines = text.split("\n")
     if gone.all():
         return "", len(lines)
@@ -117,8 +126,10 @@ def without_words(text: str, gone: np.ndarray) -> tuple[str, int]:
         count = len(line.split())
         own = gone[at : at + count] if count else gone[max(at - 1, 0) : at + 1]
         at += count
-        if not own.all():
+        if not own.any() or not count and not own.all():
             kept.append(line)
+        elif not own.all():
+            kept.append(without_words_in_line(line, own))
     return "\n".join(kept), len(lines) - len(kept)
 
 
@@ -126,14 +137,15 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     """Remove from ``text`` every passage of at least ``min_words`` words that stood in the corpus before.
 
     The first occurrence, by ``key`` (null first) and place, stays, and so do shorter
-    repeats such as headings and licence lines. Spacing does not count. Adds
-    ``removed_lines``; null text stays null, and rows that agree in key and text
+    repeats such as headings and licence lines. A passage may begin and end inside a
+    line, and spacing does not count. Adds ``removed_lines``, the number of lines of
+    which nothing is left; null text stays null, and rows that agree in key and text
     count as one document.
     """
     names = [name for name in documents.columns if name.lower() != "removed_lines"]
     documents = documents.select(*(F.col(f"`{name}`") for name in names))
     rows = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("body"))
-    keyed = f"id {rows.schema['id'].dataType.simpleString()}, version long"
+    seeded = f"id {rows.schema['id'].dataType.simpleString()}, version long, seed long"
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,31 +168,40 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
                 digest = rolled(words.hashes, min_words, RUN)
                 at = np.flatnonzero(words.runs_around(chosen) & (words.first_places(digest) == np.arange(len(digest))))
                 check = rolled(words.hashes, min_words, CHECK)[at].astype(np.uint32).view(np.int32)
-                held = part.select(["id", "version"]).take(pa.array(words.owner[at]))
+                document = part.column("document").take(pa.array(words.owner[at]))
                 place = (at - words.bounds[words.owner[at]]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*held.columns, pa.array(place), pa.array(digest[at].view(np.int64)), pa.array(check)],
-                    names=["id", "version", "place", "digest", "check"],
+                    [document, pa.array(place), pa.array(digest[at].view(np.int64)), pa.array(check)],
+                    names=["document", "place", "digest", "check"],
                 )
 
     with StepTables(documents.sparkSession, "repeated_passages") as steps:
-        found = steps.store(rows.mapInArrow(seeds, f"{keyed}, seed long"))
+        found = steps.store(rows.mapInArrow(seeds, seeded))
         shared = found.groupBy("seed").count().where("count > 1").select("seed")
         around = found.join(shared, "seed").groupBy("id", "version").agg(F.collect_set("seed").alias("seeds"))
+        # Numbers in the order of the keys stand for the documents, so the many runs stay small.
+        around = steps.store(around.orderBy("id", "version").withColumn("document", F.monotonically_increasing_id()))
         same = [F.col("d.id").eqNullSafe(F.col("m.id")), F.col("d.version") == F.col("m.version")]
         compared = steps.store(
             rows.alias("d")
             .join(around.alias("m"), same)
-            .select("d.id", "d.version", "d.body", "m.seeds")
-            .mapInArrow(runs, f"{keyed}, place int, digest long, check int")
+            .select("m.document", "d.body", "m.seeds")
+            .mapInArrow(runs, "document long, place int, digest long, check int")
+        )
+        firsts = (
+            compared.groupBy("digest", "check")
+            .agg(F.min("document").alias("first"), F.max("document").alias("last"))
+            .where("first < last")
+            .drop("last")
+        )
+        places = (
+            compared.join(firsts, ["digest", "check"])
+            .where("document > first")
+            .groupBy("document")
+            .agg(F.collect_set("place").alias("repeated"))
         )
-        at = F.struct("id", "version")
-        firsts = compared.groupBy("digest", "check").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
         copies = stored(
-            compared.join(firsts.drop("last"), ["digest", "check"])
-            .where(at != F.col("first"))
-            .groupBy("id", "version")
-            .agg(F.collect_set("place").alias("repeated")),
+            around.join(places, "document").select("id", "version", "repeated"),
             fresh_area(documents.sparkSession, "repeated_places"),
         )
     schema = StructType([*documents.schema.fields, StructField("removed_lines", LongType())])

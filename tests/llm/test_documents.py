@@ -134,13 +134,25 @@ def test_passages_of_short_lines_go_whole(spark):
         size = rng.randrange(3, 14)
         words = sentence(rng, rng.randrange(51, 61)).split()
         passage = [" ".join(words[start : start + size]) for start in range(0, len(words), size)]
-        around = [[sentence(rng, 9 + 20 * (at % 4)) for _ in range(2)] for _ in range(2)]
+        around = [[f"own{own} {sentence(rng, 9 + 20 * (at % 4))} own{own}" for _ in range(2)] for own in range(2)]
         rows += [(at + own, "\n".join([around[own][0], *passage, around[own][1]])) for own in range(2)]
         left |= {at: rows[-2][1], at + 1: "\n".join(around[1])}
     found = lines.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.text for row in found} == left
 
 
+def test_passages_inside_lines_go(spark):
+    rng = random.Random(9)
+    passage, twice = sentence(rng, 51), sentence(rng, 45)
+    rows = [(1, f"{sentence(rng)} {passage} {sentence(rng)}"), (2, f"  Some words,  {passage.replace(' ', '  ')} and  more.\n\nEnd"),
+            (3, f"Start {passage}"), (4, f"{twice} between\n{twice}\n\nlast"), (5, " ".join(passage.split()[:39])), (6, f"\n\n{passage}\n\n")]
+    found = {row.doc_id: row for row in lines.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1] and found[5].text == rows[4][1]
+    assert found[2].text == "  Some words, and  more.\n\nEnd" and found[2].removed_lines == 0
+    assert found[3].text == "Start" and found[4].text == f"{twice} between\n\nlast" and found[4].removed_lines == 1
+    assert found[6].text == "" and found[6].removed_lines == 5
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, documents):
     model = pieces.load_model(pieces.default_model_path())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model_path())
