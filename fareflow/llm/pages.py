@@ -188,10 +188,11 @@ def host_of(url: Column) -> Column:
     return F.coalesce(found, F.lit(""))
 
 
-def site_templates(pages: DataFrame, html: str = "html", min_articles: int = 5) -> DataFrame:
+def site_templates(pages: DataFrame, html: str = "html", min_articles: int = 5, min_share: float = 0.05) -> DataFrame:
     """Per ``host``, the digests of subtrees found beside at least ``min_articles`` different articles.
 
-    Copies of one article on several pages count once, so what recurs with
+    These must also be ``min_share`` of the host's different articles: on a large
+    site, lists and tables of the articles themselves recur now and then. Copies of one article on several pages count once, so what recurs with
     them is not taken for template. Pages without a host have none.
     """
 
@@ -202,7 +203,7 @@ def site_templates(pages: DataFrame, html: str = "html", min_articles: int = 5)
                 for host, text in zip(part.column("host").to_pylist(), texts, strict=True):
                     page = parse(text)
                     own = blake2b("\n".join(x for x, _ in article_blocks(page)).encode("utf-8", "replace"), digest_size=8)
-                    found = {x.digest for x in page.containers if x.parts}
+                    found = {None, *(x.digest for x in page.containers if x.parts)}  # None counts the articles themselves
                     hosts += [host] * len(found)
                     subtrees += found
                     articles += [int.from_bytes(own.digest(), "little", signed=True)] * len(found)
@@ -218,7 +219,11 @@ def site_templates(pages: DataFrame, html: str = "html", min_articles: int = 5)
         .count()
         .where(F.col("count") >= min_articles)
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list("subtree")).alias("template"))
+        .agg(
+            F.max(F.when(F.col("subtree").isNull(), F.col("count"))).alias("articles"),
+            F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "count"))).alias("found"),
+        )
+        .select("host", F.expr(f"transform(filter(found, x -> x.count >= {min_share} * articles), x -> x.subtree)").alias("template"))
     )
 
 

@@ -228,6 +228,15 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert (found[8], found[9], found[10]) == ("", "plain text", "")
 
 
+def test_lists_that_few_articles_share_stay(spark):
+    shared, menu = "<ul><li>Flour</li><li>Sugar</li></ul>", "<div><p>Home and news</p></div>"
+    page = "<html><body>{}<div id=m><p>Story number {} is here and goes on for a while</p>{}</div></body></html>"
+    rows = [(at, "https://big.example/a", page.format(menu, at, shared if at < 8 else "")) for at in range(400)]
+    found = {row.page_id: row.text for row in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story number 3 is here and goes on for a while\nFlour\nSugar"
+    assert found[300] == "Story number 300 is here and goes on for a while"
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     assert minhash.near_duplicates(none).isEmpty() and fingerprints.compare_with_edits(none).isEmpty()
