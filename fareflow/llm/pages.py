@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareflow.llm import text as tx
+from fareflow.workspace import StepTables, fresh_area, stored
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -188,43 +189,42 @@ def host_of(url: Column) -> Column:
     return F.coalesce(found, F.lit(""))
 
 
-def site_templates(pages: DataFrame, html: str = "html", min_articles: int = 5, min_share: float = 0.05) -> DataFrame:
-    """Per ``host``, the digests of subtrees found beside at least ``min_articles`` different articles.
+def page_templates(pages: DataFrame, min_articles: int = 5, min_share: float = 0.05) -> DataFrame:
+    """Per ``host`` and ``page``, the digests of its subtrees that are template of the site.
 
-    These must also be ``min_share`` of the host's different articles: on a large
-    site, lists and tables of the articles themselves recur now and then. Copies of one article on several pages count once, so what recurs with
-    them is not taken for template. Pages without a host have none.
+    Those are found beside at least ``min_articles`` different articles and
+    ``min_share`` of the host's: on a large site, lists and tables of the articles
+    themselves recur now and then. Copies of one article on several pages count
+    once, so what recurs with them is not taken for template. Pages without a host
+    have none.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in tx.slices(batch, "html"):
-                hosts, subtrees, articles = [], [], []
-                for host, text in zip(part.column("host").to_pylist(), texts, strict=True):
+                rows, subtrees, articles = [], [], []
+                for row, text in enumerate(texts):
                     page = parse(text)
                     own = blake2b("\n".join(x for x, _ in article_blocks(page)).encode("utf-8", "replace"), digest_size=8)
                     found = {None, *(x.digest for x in page.containers if x.parts)}  # None counts the articles themselves
-                    hosts += [host] * len(found)
+                    rows += [row] * len(found)
                     subtrees += found
                     articles += [int.from_bytes(own.digest(), "little", signed=True)] * len(found)
-                yield pa.RecordBatch.from_pydict(
-                    {"host": pa.array(hosts, pa.string()), "subtree": pa.array(subtrees, pa.int64()), "article": pa.array(articles, pa.int64())}
+                held = part.select(["host", "page"]).take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [*held.columns, pa.array(subtrees, pa.int64()), pa.array(articles, pa.int64())],
+                    names=["host", "page", "subtree", "article"],
                 )
 
-    rows = pages.where(F.col("host") != "").select("host", F.col(html).alias("html"))
-    return (
-        rows.mapInArrow(digests, "host string, subtree long, article long")
-        .distinct()
-        .groupBy("host", "subtree")
-        .count()
-        .where(F.col("count") >= min_articles)
-        .groupBy("host")
-        .agg(
-            F.max(F.when(F.col("subtree").isNull(), F.col("count"))).alias("articles"),
-            F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "count"))).alias("found"),
-        )
-        .select("host", F.expr(f"transform(filter(found, x -> x.count >= {min_share} * articles), x -> x.subtree)").alias("template"))
-    )
+    with StepTables(pages.sparkSession, "page_subtrees") as steps:
+        rows = pages.where(F.col("host") != "").select("host", "page", "html")
+        seen = steps.store(rows.mapInArrow(digests, "host string, page long, subtree long, article long"))
+        counts = seen.select("host", "subtree", "article").distinct().groupBy("host", "subtree").count()
+        counts = steps.store(counts.where(F.col("count") >= min_articles))
+        totals = counts.where("subtree IS NULL").select("host", F.col("count").alias("articles"))
+        templates = counts.join(totals, "host").where(F.col("count") >= min_share * F.col("articles")).select("host", "subtree")
+        found = seen.join(templates, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
+        return stored(found, fresh_area(pages.sparkSession, "page_templates"))
 
 
 def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", min_articles: int = 5) -> DataFrame:
@@ -234,7 +234,10 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", min_ar
     """
     kept = [name for name in pages.columns if name.lower() not in ("text", "host", "template")]
     rows = pages.select(*(F.col(f"`{name}`") for name in kept), host_of(F.col(url)).alias("host"))
-    known = rows.join(site_templates(rows, html, min_articles), "host", "left").select(*kept, "template")
+    rows = rows.withColumn("_page", F.xxhash64(html))
+    found = page_templates(rows.select("host", F.col("_page").alias("page"), F.col(html).alias("html")), min_articles)
+    same = (rows["host"] == found["host"]) & (rows["_page"] == found["page"])
+    known = rows.join(found, same, "left").select(*(rows[f"`{name}`"] for name in kept), "template")
     schema = StructType([*known.drop("template").schema.fields, StructField("text", StringType())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

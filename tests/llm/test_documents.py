@@ -237,6 +237,13 @@ def test_lists_that_few_articles_share_stay(spark):
     assert found[300] == "Story number 300 is here and goes on for a while"
 
 
+def test_pages_get_only_the_templates_they_have(spark):
+    page = "<div><p>Menu {}</p></div><p>Story {}</p>"
+    rows = [("big.example", at, page.format(at % 8, at)) for at in range(80)]
+    found = pages.page_templates(spark.createDataFrame(rows, "host string, page long, html string")).collect()
+    assert len(found) == 80 and all(len(row.template) == 1 for row in found)
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     assert minhash.near_duplicates(none).isEmpty() and fingerprints.compare_with_edits(none).isEmpty()
