@@ -51,12 +51,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from rows with a non-null label.
 
-    ``max_documents`` bounds the fitting sample, which a hash of text size and
-    start chooses; with fewer rows all are used. Without any labelled row the
+    ``max_documents`` bounds the fitting sample, which a hash of the
+    whole row chooses; with fewer rows all are used. Without any labelled row the
     model has no labels and every text is undetermined.
     """
-    known = rows.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    sample = tx.bounded_sample(known, F.xxhash64("text"), max_documents)
+    known = rows.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"), tx.row_hash(rows).alias("row"))
+    sample = tx.bounded_sample(known, F.col("row"), max_documents)
 
     def count(batches: Iterator) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -97,7 +97,7 @@ def fit_language_model(
 
     # The sample is bounded, so a fixed number of tasks holds it and each label has that many partial counts.
     schema = "label string, documents long, counts binary"
-    parts = sample.repartition(12, F.xxhash64("text")).mapInArrow(count, schema)
+    parts = sample.repartition(12, "row").mapInArrow(count, schema)
     fitted = sorted(parts.groupBy("label").applyInPandas(add, schema).collect(), key=lambda row: row["label"])
     labels = tuple(row["label"] for row in fitted)
     if not labels:

@@ -157,12 +157,12 @@ def fit_quality_model(
     """Fit on trusted good texts and on unlabelled text; no negative label is needed.
 
     ``max_positives`` and ``max_unlabelled`` bound the samples that a hash of
-    the text chooses. With either sample empty every score is the prior (one
+    the whole row chooses. With either sample empty every score is the prior (one
     half if none is given).
     """
 
     def sample(rows: DataFrame, at_most: int) -> np.ndarray:
-        chosen = tx.bounded_sample(rows.select(F.col(text).alias("text")), F.xxhash64("text"), at_most)
+        chosen = tx.bounded_sample(rows, tx.row_hash(rows), at_most).select(F.col(text).alias("text"))
         found = add_measures(chosen).select("measures").toArrow().column("measures").to_pylist()
         return np.array(found, dtype=float).reshape(-1, len(MEASURES))
 

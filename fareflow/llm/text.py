@@ -106,6 +106,11 @@ def sums_per_part(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return np.add.reduceat(values, edges, dtype=np.float64)[::2]
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """Hash of all columns, so that a sample draws copies of a text one by one."""
+    return F.xxhash64(*(F.col(f"`{name}`") for name in rows.columns))
+
+
 def bounded_sample(rows: DataFrame, key: Column, at_most: int) -> DataFrame:
     """Rows chosen by a hash of ``key``, about ``at_most`` of them; all rows if there are no more."""
     count = rows.count()

@@ -190,6 +190,12 @@ def test_languages_on_held_out_texts(spark):
     assert {row.lang_pred for row in language.add_language(test, empty).collect()} == {"und"}
 
 
+def test_samples_draw_copies_one_by_one(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the same words in every document").alias("text"), F.lit("en").alias("lang"))
+    assert language.fit_language_model(rows, max_documents=400).labels == ("en",)
+    assert 300 < language.tx.bounded_sample(rows, language.tx.row_hash(rows), 400).count() < 500
+
+
 def test_quality_separates_junk_from_prose(spark):
     rng = random.Random(6)
     prose = [sentence(rng).capitalize() + "." for _ in range(1200)]
