@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import embeddings, fingerprints, language, lines, minhash, mixing, pages, pieces, quality, toxicity
+from fareflow.llm import embeddings, fingerprints, language, lines, minhash, mixing, pages, pieces, quality, toxicity, whitening
 from fareflow.sources.tables import read_table
 
 
@@ -84,3 +84,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more, over all labels."""
     return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every complete embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whitened_vectors(vectors, "vec_id", "embedding")
