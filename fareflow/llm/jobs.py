@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import embeddings, fingerprints, language, lines, minhash, mixing, pages, pieces, quality, toxicity, whitening
+from fareflow.llm import embeddings, fingerprints, language, lines, minhash, mixing, pages, pieces, quality, search, toxicity, whitening
 from fareflow.sources.tables import read_table
 
 
@@ -90,3 +90,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four leading whitened components of every complete embedding."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return whitening.whitened_vectors(vectors, "vec_id", "embedding")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that come closest to each benchmark item by its words."""
+    return search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
