@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import embeddings, fingerprints, language, lines, minhash, mixing, pages, pieces, quality, search, toxicity, whitening
+from fareflow.llm import embeddings, fingerprints, language, lines, minhash, mixing, packing, pages, pieces, quality, search, toxicity, whitening
 from fareflow.sources.tables import read_table
+from fareflow.workspace import StepTables, fresh_area, stored
 
 
 def fold(parts: int) -> Column:
@@ -95,3 +96,12 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that come closest to each benchmark item by its words."""
     return search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every token of every document lies in training sequences, with a checksum of each piece."""
+    with StepTables(spark, "tokens") as tables:
+        tokens = tables.store(packing.tokenize(read_table(spark, tables_dir, "documents")))
+        placed = packing.packed_sequences(tokens).select(
+            "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+        return stored(placed, fresh_area(spark, "packed_documents"))
