@@ -13,9 +13,11 @@ fill the gaps of all others, so only these few documents are cut.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ END_OF_DOCUMENT = 2
 PART_TOKENS = 8_000_000
 #: The linear program stops when no pattern can improve it by more than this share.
 TOLERANCE = 1e-3
-CACHED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+#: Marks that may follow a word.
+MARKS = ".,;:!?"
 
 
 # ------------------------------------------------------------------ tokens
@@ -40,30 +44,61 @@ CACHED_WORDS = 300_000
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers; each word is encoded once and remembered.
 
-    Only for tokenizers that drop white space and so encode words apart; others get whole texts.
+    Only for tokenizers that encode words and the marks after them apart; others get whole texts.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
-        apart = [self._raw([word])[0] for word in ("one", "Two,", "3")]
-        self._words_apart = self._raw(["one Two,\n 3 "])[0] == b"".join(apart)
+        self._words: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+        model = json.loads(definition)["model"]
+        suffix = model.get("end_of_word_suffix")
+        self._last = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        if suffix and isinstance(model["vocab"], dict):
+            self._last[[at for piece, at in model["vocab"].items() if piece.endswith(suffix)]] = True
+        self._apart = self._raw(["one Two,\n 3 end.!"])[0] == b"".join(self._raw(["one", "Two", ",", "3", "end", ".!"]))
 
     def _raw(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
+    def _joined(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters as one text, which saves most of the work, and cut it after their last tokens."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        ends = (np.flatnonzero(self._last[ids]) + 1).tolist()
+        if len(ends) != len(words):
+            return self._raw(words)
+        raw = ids.tobytes()
+        return [raw[4 * start : 4 * end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        heads = [word.rstrip(MARKS) for word in words]
+        plain = [head.isalpha() for head in heads]
+        fresh = list({head for head, simple in zip(heads, plain, strict=True) if simple} - self._parts.keys())
+        self._parts.update(zip(fresh, self._joined(fresh), strict=True))
+        tails = [word[len(head) :] if simple else word for word, head, simple in zip(words, heads, plain, strict=True)]
+        fresh = list(set(tails) - self._parts.keys())
+        self._parts.update(zip(fresh, self._raw(fresh), strict=True))
+        for word, head, tail, simple in zip(words, heads, tails, plain, strict=True):
+            self._words[word] = self._parts[head] + self._parts[tail] if simple else self._parts[tail]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self._words_apart:
+        if not self._apart:
             return self._raw(texts)
+        for known in (self._words, self._parts):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        fresh = list(set().union(*words) - self._known.keys())
-        self._known.update(zip(fresh, self._raw(fresh), strict=True))
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
+        self._learn(list(set().union(*words) - self._words.keys()))
+        return [b"".join(map(self._words.__getitem__, own)) for own in words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a tokenizer's definition; a worker keeps its words from task to task."""
+    return WordEncoder(definition)
 
 
 def default_tokenizer_path() -> str:
@@ -84,7 +119,7 @@ def tokenize(documents: DataFrame, key: str = "doc_id", text: str = "text", toke
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         for batch in batches:
             for part, texts in tx.slices(batch, "text"):
                 ids = pa.array([own + last for own in encoder.encode(texts)], pa.binary())

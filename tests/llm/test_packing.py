@@ -78,7 +78,8 @@ def test_best_pattern_equals_full_search():
 
 
 def test_packed_documents_hold_the_tokens_of_the_tokenizer(spark):
-    texts = ["Hello World, it's 1984!", None, "", "don't\tstop here  <|endoftext|> é\n\n", "long words " * 9000, "Größe ÑANDÚ ΟΔΟΣ"]
+    texts = ["Hello World, it's 1984!", None, "", "don't\tstop here  <|endoftext|> é\n\n", "long words " * 9000,
+             "Größe, ÑANDÚ. ΟΔΟΣ; cafe\u0301! e.g., 'S don't?! ... a,b \u00a0x\u0301, 한국어. ١٢, \u1100\u1161 end."]
     rows = [(at % 40, texts[at % 6], "kept") for at in range(300)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(5)
     tokens = packing.tokenize(frame).checkpoint()
