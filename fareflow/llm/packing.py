@@ -33,7 +33,7 @@ END_OF_DOCUMENT = 2
 PART_TOKENS = 8_000_000
 #: The linear program stops when no pattern can improve it by more than this share.
 TOLERANCE = 1e-3
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Marks that may follow a word.
 MARKS = ".,;:!?"
 
@@ -51,8 +51,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
         model = json.loads(definition)["model"]
         suffix = model.get("end_of_word_suffix")
         self._last = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
@@ -73,26 +72,29 @@ class WordEncoder:
         raw = ids.tobytes()
         return [raw[4 * start : 4 * end] for start, end in zip([0, *ends], ends, strict=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        heads = [word.rstrip(MARKS) for word in words]
-        plain = [head.isalpha() for head in heads]
-        fresh = list({head for head, simple in zip(heads, plain, strict=True) if simple} - self._parts.keys())
-        self._parts.update(zip(fresh, self._joined(fresh), strict=True))
-        tails = [word[len(head) :] if simple else word for word, head, simple in zip(words, heads, plain, strict=True)]
-        fresh = list(set(tails) - self._parts.keys())
-        self._parts.update(zip(fresh, self._raw(fresh), strict=True))
-        for word, head, tail, simple in zip(words, heads, tails, plain, strict=True):
-            self._words[word] = self._parts[head] + self._parts[tail] if simple else self._parts[tail]
+    def _learn(self, words: set[str]) -> None:
+        known, letters = self._known, {word for word in words if word.isalpha()}
+        others, marked = set(), []
+        for word in words - letters:
+            head = word.rstrip(MARKS)
+            if head.isalpha():
+                marked.append((word, head, word[len(head) :]))
+            else:
+                others.add(word)
+        letters.update(head for _, head, _ in marked if head not in known)
+        others.update(tail for _, _, tail in marked if tail not in known)
+        for fresh, encode in ((list(letters), self._joined), (list(others), self._raw)):
+            known.update(zip(fresh, encode(fresh), strict=True))
+        known.update([(word, known[head] + known[tail]) for word, head, tail in marked])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._apart:
             return self._raw(texts)
-        for known in (self._words, self._parts):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(list(set().union(*words) - self._words.keys()))
-        return [b"".join(map(self._words.__getitem__, own)) for own in words]
+        self._learn(set().union(*words) - self._known.keys())
+        return [b"".join(map(self._known.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=1)
