@@ -75,9 +75,13 @@ class StepTables:
         self._base = fresh_area(spark, job)
         self._count = 0
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def path(self) -> str:
+        """A new folder for a table that the caller writes."""
         self._count += 1
-        return stored(df, f"{self._base}/{self._count}")
+        return f"{self._base}/{self._count}"
+
+    def store(self, df: DataFrame) -> DataFrame:
+        return stored(df, self.path())
 
     def __enter__(self) -> StepTables:
         return self
