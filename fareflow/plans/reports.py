@@ -49,18 +49,26 @@ def _share(part: Column, whole: Column) -> Column:
 
 def revenue_by_zone_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, tips and trips per pickup zone and month (months outside 2020 kept)."""
+    return zone_month_revenue(_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def zone_month_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     agg = (
-        _trips(spark, tables_dir)
+        trips
         .groupBy(F.col("PULocationID").alias("pickup_zone_id"), month_text(F.col("pickup_time")).alias("month"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"), F.sum("tip_amount").alias("tips"))
     )
-    named = zone_attribute(agg, _zones(spark, tables_dir), "pickup_zone_id", "Zone", "pickup_zone")
+    named = zone_attribute(agg, zones, "pickup_zone_id", "Zone", "pickup_zone")
     return named.select("pickup_zone_id", "pickup_zone", "month", "trips", "revenue", "tips")
 
 
 def revenue_by_borough_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue and trips per pickup borough (null borough for unknown zones)."""
-    trips = zone_attribute(_trips(spark, tables_dir), _zones(spark, tables_dir), "PULocationID", "Borough", "borough")
+    return borough_day_revenue(_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def borough_day_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    trips = zone_attribute(trips, zones, "PULocationID", "Borough", "borough")
     return (
         trips.groupBy("borough", F.to_date("pickup_time").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
@@ -85,14 +93,18 @@ def cumulative_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of trips by payment type per month, with the payment type's label."""
+    return month_payment_mix(_trips(spark, tables_dir), code_labels(spark, tables_dir))
+
+
+def month_payment_mix(trips: DataFrame, labels: DataFrame) -> DataFrame:
     agg = (
-        _trips(spark, tables_dir)
+        trips
         .groupBy(month_text(F.col("pickup_time")).alias("month"), "payment_type")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
     )
     month_total = F.sum("trips").over(Window.partitionBy("month"))
     agg = agg.withColumn("share", F.col("trips") / month_total)
-    labelled = label_of(agg, code_labels(spark, tables_dir), "payment_type", "payment_type", "label")
+    labelled = label_of(agg, labels, "payment_type", "payment_type", "label")
     return labelled.select("month", "payment_type", "label", "trips", "share", "revenue")
 
 
@@ -162,8 +174,12 @@ def night_trip_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFra
 
 def vendor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trips, revenue and store-and-forward share per record provider."""
+    return vendor_days(_trips(spark, tables_dir), code_labels(spark, tables_dir))
+
+
+def vendor_days(trips: DataFrame, labels: DataFrame) -> DataFrame:
     agg = (
-        _trips(spark, tables_dir)
+        trips
         .groupBy("VendorID", F.to_date("pickup_time").alias("pickup_date"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
@@ -171,7 +187,7 @@ def vendor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.avg(F.when(F.col("store_and_fwd") == "Y", 1.0).otherwise(0.0)).alias("stored_share"),
         )
     )
-    labelled = label_of(agg, code_labels(spark, tables_dir), "VendorID", "VendorID", "vendor_name")
+    labelled = label_of(agg, labels, "VendorID", "VendorID", "vendor_name")
     return labelled.select("VendorID", "vendor_name", "pickup_date", "trips", "revenue", "stored_share")
 
 
@@ -373,7 +389,11 @@ def first_last_trip_per_zone_day(spark: SparkSession, tables_dir: str) -> DataFr
 
 def trip_duration_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration statistics per pickup zone and hour; mph over trips with positive duration."""
-    trips = _trips(spark, tables_dir).withColumn("minutes", _minutes())
+    return zone_hour_durations(_trips(spark, tables_dir))
+
+
+def zone_hour_durations(trips: DataFrame) -> DataFrame:
+    trips = trips.withColumn("minutes", _minutes())
     positive = F.col("minutes") > 0
     return trips.groupBy(F.col("PULocationID").alias("pickup_zone_id"), F.hour("pickup_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"),
@@ -386,7 +406,11 @@ def trip_duration_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFram
 
 def busiest_zones_by_hour(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` busiest pickup zones per hour of day; ties go to the lower zone id."""
-    counts = _trips(spark, tables_dir).groupBy(
+    return hour_top_zones(_trips(spark, tables_dir), top)
+
+
+def hour_top_zones(trips: DataFrame, top: int = 5) -> DataFrame:
+    counts = trips.groupBy(
         F.hour("pickup_time").alias("hour"), F.col("PULocationID").alias("pickup_zone_id")
     ).agg(F.count(F.lit(1)).alias("trips"))
     order = Window.partitionBy("hour").orderBy(F.col("trips").desc(), F.col("pickup_zone_id").asc())
