@@ -39,6 +39,9 @@ ASIDE_WORDS = frozenset(
     "popup promo promotion related recommended search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Those of them that articles also use for parts of their own, such as a section on related work. Inside an
+#: article they count only where most of the text is links.
+WEAK_WORDS = frozenset("alert banner menu notice notices recommended related search toolbar widget".split())
 COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
 CONTAINERS = frozenset("aside center details dialog div dl figure footer form header menu nav ol section table ul".split())
 #: Start tags that end an open element of the listed kinds, up to the nearest listed scope.
@@ -55,11 +58,16 @@ _WORDS = re.compile(r"[a-z0-9]+")
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "area", "container", "parts", "digest", "size")
+    __slots__ = ("tag", "dropped", "area", "container", "parts", "digest", "size", "link", "doubtful", "chars", "linked")
 
     def __init__(self, tag: str, dropped: bool, area: str, container: Element | None):
         self.tag, self.dropped, self.area = tag, dropped, area
         self.container, self.parts, self.digest, self.size = container, [], 0, 0
+        #: Whether it lies in a link, and the outermost element around it that only links would make an aside.
+        self.link, self.doubtful, self.chars, self.linked = False, None, 0, 0
+
+    def is_aside(self) -> bool:
+        return self.dropped or self.doubtful is not None and 2 * self.doubtful.linked > self.doubtful.chars
 
 
 class PageParser(HTMLParser):
@@ -76,7 +84,8 @@ class PageParser(HTMLParser):
         text = " ".join("".join(self.current).split())
         self.current.clear()
         if text:
-            top = self.open[-1]
+            # Text never comes from dropped elements, but one may have opened since.
+            top = next(element for element in reversed(self.open) if not element.dropped)
             self.blocks.append((text, top))
             top.parts.append(text)
 
@@ -111,12 +120,17 @@ class PageParser(HTMLParser):
         top = self.open[-1]
         area = tag if tag in ("article", "main") and top.area != "article" else top.area
         dropped = top.dropped or tag in DROPPED or (tag == "header" and not area)
+        doubtful = False
         if attrs and not dropped and tag not in ("html", "body", "main"):
             named = dict(attrs)
             words = set(_WORDS.findall(" ".join(named.get(key) or "" for key in ("class", "id", "role")).lower()))
             hidden = "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "").lower()
-            dropped = hidden or bool(words & COMMENT_WORDS) or (tag != "article" and bool(words & ASIDE_WORDS))
+            aside = words & ASIDE_WORDS if tag != "article" else set()
+            doubtful = bool(area) and bool(aside) and aside <= WEAK_WORDS
+            dropped = hidden or bool(words & COMMENT_WORDS) or bool(aside) and not doubtful
         element = Element(tag, dropped, "" if dropped else area, top if top.tag in CONTAINERS else top.container)
+        element.link = top.link or tag == "a"
+        element.doubtful = top.doubtful or (element if doubtful else None)
         self.open.append(element)
         if tag in CONTAINERS:
             self.containers.append(element)
@@ -131,7 +145,14 @@ class PageParser(HTMLParser):
         self.close_open({tag}, scope)
 
     def handle_data(self, data: str) -> None:
+        top = self.open[-1]
+        if top.dropped:
+            return
         self.current.append(data)
+        if top.doubtful is not None:
+            size = len(data.strip())
+            top.doubtful.chars += size
+            top.doubtful.linked += size * top.link
 
     def finish(self) -> None:
         self.close()
@@ -157,7 +178,7 @@ def _around(element: Element) -> Iterator[Element]:
 
 def article_blocks(page: PageParser) -> list[tuple[str, Element]]:
     """Blocks that the page's own markup leaves: those in articles, else in its main part, else all."""
-    kept = [(text, element) for text, element in page.blocks if not element.dropped]
+    kept = [(text, element) for text, element in page.blocks if not element.is_aside()]
     for area in ("article", "main"):
         if inside := [block for block in kept if block[1].area == area]:
             return inside

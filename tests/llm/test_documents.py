@@ -234,6 +234,23 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert (found[8], found[9], found[10]) == ("", "plain text", "")
 
 
+@pytest.mark.parametrize("inner", [
+    "<script>var x = 1;</script>", "<style>p { color: red }</style>", "<button>Click</button>", "<noscript>Turn it on</noscript>",
+    "<select><option>One<option>Two</select>", "<span class='ad'>Buy now</span>", "<span class=ad><div>Buy</div> now</span>",
+    "<textarea>Write</textarea>", "<svg><text>Logo</text></svg>", "<div class='related-posts'><a href=x>Other story</a></div>",
+])
+def test_main_text_leaves_out_what_stands_in_the_article(inner):
+    between = f"<body><article><p>First part</p>{inner}<p>Second part</p></article></body>"
+    assert pages.main_text(between) == "First part\nSecond part"
+    within = pages.main_text(f"<body><article><div>First {inner} part</div></article></body>")
+    assert within.split() == ["First", "part"]
+
+
+def test_article_sections_may_have_names_of_asides():
+    page = "<article><p>Text</p><div class='related-work'><p>Others tried <a href=x>this</a> before</p></div><div id=search-methods>Find it</div></article>"
+    assert pages.main_text(page) == "Text\nOthers tried this before\nFind it"
+
+
 def test_lists_that_few_articles_share_stay(spark):
     shared, menu = "<ul><li>Flour</li><li>Sugar</li></ul>", "<div><p>Home and news</p></div>"
     page = "<html><body>{}<div id=m><p>Story number {} is here and goes on for a while</p>{}</div></body></html>"
