@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -33,7 +34,9 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _codebook(points: np.ndarray, words: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
-    """Centres of ``points`` by Lloyd's method."""
+    """Centres of ``points`` by Lloyd's method; one without entries where the points have none."""
+    if not points.shape[1]:
+        return np.zeros((1, 0))
     centres = points[rng.choice(len(points), min(words, len(points)), replace=False)]
     for _ in range(rounds):
         nearest = (-2 * points @ centres.T + (centres**2).sum(axis=1)).argmin(axis=1)
@@ -127,40 +130,14 @@ def _linked_groups(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         of_row = lower
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame,
-    key: str = "vec_id",
-    embedding: str = "embedding",
-    threshold: float = 0.95,
-    recall: float = 0.999,
-    sample_size: int = 20_000,
-    rows_per_cell: int = 256,
-) -> DataFrame:
-    """Link vectors with a cosine of at least ``threshold``: ``key``, ``n_links``, ``component_id``, ``kept``.
-
-    The codebooks are fitted on about ``sample_size`` vectors; all are indexed and
-    all search. Every link is confirmed in double precision; ``recall`` is the
-    share of links at the threshold that the search aims to meet, and closer ones
-    are met more often. Equal vectors are searched once. Vectors that are null,
-    zero, of unusual length or not finite throughout link with nothing, as do rows
-    without a key.
-    """
-    shared_root(vectors.sparkSession)  # names the checkpoint folder where a local session has none
-    rows = vectors.select(F.col(key).alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
-    sound = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)) & F.exists("vector", lambda x: x != 0)
-    usable = rows.where(F.col("id").isNotNull() & F.coalesce(sound, F.lit(False)))
-    classes = usable.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint()
-    common = classes.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if common is None:
-        return alone
-    length, count = common
-    classes = classes.where(F.size("vector") == length)
+def _links_of_length(classes: DataFrame, length: int, count: int, threshold: float, recall: float, sample_size: int,
+                     rows_per_cell: int) -> DataFrame:
+    """Links among ``count`` different vectors of one ``length``: ``node``, ``root`` of its group, number of ``links``."""
+    kind = classes.schema["node"].dataType.simpleString()
     sample = tx.bounded_sample(classes.select("node", "vector"), F.col("node"), sample_size).select("vector").toArrow()
     points = sample.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, length)
     codewords = int(np.ceil(np.sqrt(count / rows_per_cell))) + 1
-    index = vectors.sparkSession.sparkContext.broadcast(fit_index(unit_rows(points), codewords, threshold, recall))
-    kind = rows.schema["id"].dataType.simpleString()
+    index = classes.sparkSession.sparkContext.broadcast(fit_index(unit_rows(points), codewords, threshold, recall))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,10 +178,44 @@ def near_duplicate_vectors(
         counts = np.concatenate((links @ copies[others], np.zeros(len(others), dtype=np.int64)))
         return pa.table({"node": node.take(pa.array(at)), "root": node.take(pa.array(root)), "links": pa.array(counts, pa.int64())})
 
-    found = (
+    return (
         dealt(placed, False).union(dealt(seekers, True)).groupBy("cell", "deal", "ask")
-        .applyInArrow(compare, f"node {kind}, root {kind}, links long").groupBy("node", "root").agg(F.sum("links").alias("links")).checkpoint()
+        .applyInArrow(compare, f"node {kind}, root {kind}, links long").groupBy("node", "root").agg(F.sum("links").alias("links"))
     )
+
+
+def near_duplicate_vectors(
+    vectors: DataFrame,
+    key: str = "vec_id",
+    embedding: str = "embedding",
+    threshold: float = 0.95,
+    recall: float = 0.999,
+    sample_size: int = 20_000,
+    rows_per_cell: int = 256,
+) -> DataFrame:
+    """Link vectors with a cosine of at least ``threshold``: ``key``, ``n_links``, ``component_id``, ``kept``.
+
+    The codebooks are fitted on about ``sample_size`` vectors; all are indexed and
+    all search. Every link is confirmed in double precision; ``recall`` is the
+    share of links at the threshold that the search aims to meet, and closer ones
+    are met more often. Equal vectors are searched once. Vectors that are null,
+    zero or not finite throughout link with nothing, as do rows without a key.
+    """
+    shared_root(vectors.sparkSession)  # names the checkpoint folder where a local session has none
+    rows = vectors.select(F.col(key).alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
+    sound = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)) & F.exists("vector", lambda x: x != 0)
+    usable = rows.where(F.col("id").isNotNull() & F.coalesce(sound, F.lit(False)))
+    classes = usable.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint()
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect()
+    alone = rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    if not lengths:
+        return alone
+    # Vectors of different lengths have no cosine, so each length has an index of its own.
+    parts = [
+        _links_of_length(classes.where(F.size("vector") == length), length, count, threshold, recall, sample_size, rows_per_cell)
+        for length, count in lengths
+    ]
+    found = reduce(DataFrame.unionByName, parts).checkpoint()
     groups = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = (

@@ -97,6 +97,16 @@ def test_vectors_equal_brute_force(spark):
     assert all(row.n_links == 0 and row.kept for row in found if row.vec_id not in sound)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(5)
+    rows = [[2.0], [3.0], [-1.0], [1.0, 0.1], [1.0, 0.1], [2.0, 0.3], [0.0, 1.0], [1.0, 2.0, 3.0]]
+    rows += [(np.array([5.0, 1.0, 0.0, 2.0, 1.0]) + rng.normal(size=5) * 0.1).tolist() for _ in range(30)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"))
+    links = {row.vec_id: (row.n_links, row.component_id) for row in found.collect()}
+    assert [links[at] for at in range(8)] == [(1, 0), (1, 0), (0, 2), (2, 3), (2, 3), (2, 3), (0, 6), (0, 7)]
+    assert {links[at] for at in range(8, 38)} == {(29, 8)}
+
+
 def test_fingerprints_follow_the_next_document(documents):
     found = fingerprints.compare_with_edits(documents, rows_per_range=7).collect()
     assert len(found) == documents.count()
