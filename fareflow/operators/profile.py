@@ -31,6 +31,21 @@ def profile_dataset(df: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+def profile_columns(df: DataFrame, dataset: str) -> DataFrame:
+    """One row per column with its missing cells, beside the row count and whether any whole row repeats.
+
+    One aggregation over the table answers all of it; a table without rows still has a row per column.
+    """
+    found = df.agg(
+        F.count("*").alias("rows"), (F.count("*") > F.count_distinct(F.struct(*(f"`{c}`" for c in df.columns)))).alias("repeated"),
+        F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(at).alias("position"), F.count_if(is_missing(df, c)).alias("missing"))
+                  for at, c in enumerate(df.columns, 1))).alias("columns"),
+    )
+    return found.select("rows", "repeated", F.inline("columns")).select(
+        F.lit(dataset).alias("dataset"), "column_name", "position", "rows", "missing",
+        (F.col("missing") > 0).alias("has_missing"), F.col("repeated").alias("any_repeated"))
+
+
 def profile_nulls(df: DataFrame, table: str) -> DataFrame:
     """One row per column: ``missing`` cells, ``has_missing``, ``all_missing``.
 

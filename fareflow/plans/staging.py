@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow import workspace
-from fareflow.operators.profile import profile_dataset
+from fareflow.operators.profile import profile_columns
 from fareflow.operators.relational import limit_rows
 from fareflow.operators.quality import (
     check_not_empty,
@@ -61,7 +61,7 @@ def stage_clean_trips(spark: SparkSession, raw: DataFrame, base: str | None = No
 
     Returns the staged folder and trips, the row counts before cleaning (all
     rows and distinct rows, from one aggregation) and after it, and the stored
-    profile of the staged trips: shape, any null, any repeated row.
+    profile of the staged trips: shape, missing cells per column, any repeated row.
     """
     base = base or workspace.area(spark, *STAGED_TRIPS)
     clean = star.clean_trips(raw)
@@ -74,7 +74,7 @@ def stage_clean_trips(spark: SparkSession, raw: DataFrame, base: str | None = No
 
 def _stored_profile(spark: SparkSession, staged: DataFrame, name: str, base: str) -> DataFrame:
     """Profile the staged rows once, keep the result beside them and return it."""
-    profile = profile_dataset(staged, name)
+    profile = profile_columns(staged, name)
     path = versions.publish(spark, f"{base}/profile", lambda p: profile.coalesce(1).write.parquet(p))
     return spark.read.parquet(path)
 
@@ -118,6 +118,12 @@ def clean_stage_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_staged_zones(spark, report.path)
 
 
+def clean_dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and stage trips and zones, and return the profile stored beside each: one row per column."""
+    trips = stage_clean_trips(spark, star.raw_trips(spark, tables_dir))
+    return trips.profile.unionByName(stage_clean_zones(spark, star.raw_zones(spark, tables_dir)).profile)
+
+
 def staged_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean trips as CSV to a new folder and read them back with their schema."""
     clean = star.clean_trips_of(spark, tables_dir)

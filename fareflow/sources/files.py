@@ -58,9 +58,10 @@ def read_csv_strings(spark: SparkSession, path: str, multiline: bool = False) ->
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     """CSV with a header, read against a fixed schema; malformed rows fail the read.
 
-    Reads what :func:`write_csv` writes: a cell ``\\N`` is null, an empty one empty text.
+    Reads what :func:`write_csv` writes: a cell ``\\N`` is null, an empty one empty text, and text that begins
+    with a backslash has one more in the file.
     """
-    return (
+    found = (
         spark.read.options(**_STAGED_OPTIONS)
         .option("multiLine", multiline)
         .option("enforceSchema", "false")
@@ -68,6 +69,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multiline
         .schema(schema)
         .csv(path)
     )
+    return found.withColumns({name: F.regexp_replace(f"`{name}`", r"^\\\\", r"\\") for name in _text_columns(found)})
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
 def null_tokens(df: DataFrame, tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
@@ -155,7 +161,11 @@ def read_csv_inferred(spark: SparkSession, path: str, tokens: Iterable[str] = NA
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV part files of bounded size with a header; text round-trips exactly and null is ``\\N``."""
+    """Write CSV part files of bounded size with a header; text round-trips exactly and null is ``\\N``.
+
+    Text that begins with a backslash gets another one, so that none can pass for null.
+    """
+    df = df.withColumns({name: F.regexp_replace(f"`{name}`", r"^\\", r"\\\\") for name in _text_columns(df)})
     df.write.mode(mode).options(**_STAGED_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 

@@ -21,7 +21,8 @@ from fareflow.plans.schemas import ZONE_SCHEMA
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    rows = [("a,b", 'say "hi"', 1.1), ("line\nbreak", "  outer  ", -0.000123), ("", "plain", 1e-7), (None, "null", 2.0)]
+    rows = [("a,b", 'say "hi"', 1.1), ("line\nbreak", "  outer  ", -0.000123), ("", "plain", 1e-7), (None, "null", 2.0),
+            ("\\N", "\\\\N", 3.0), ("\\", "a\\N", 4.0)]
     df = spark.createDataFrame(rows, "x string, y string, z double")
     write_csv(df, str(tmp_path / "csv"))
     back = read_csv_typed(spark, str(tmp_path / "csv"), df.schema, multiline=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fareflow.operators.graph import connected_components
+from fareflow.operators.profile import profile_columns
 from fareflow.plans import staging, star, zones
 from fareflow.plans.csv_ingest import committed_landing, ingest_files_incrementally, lines_of
 
@@ -55,3 +56,18 @@ def test_components_of_a_long_chain(spark):
     apart = spark.createDataFrame([(9001, 9001), (9002, 9003), (None, 5)], "src long, dst long")
     found = {tuple(row) for row in connected_components(chain.union(apart)).groupBy("component").count().collect()}
     assert found == {(1, 3000), (9001, 1), (9002, 2)}
+
+
+def test_stored_profile_has_every_column(spark, odd):
+    found = {(row.dataset, row.column_name): row for row in staging.clean_dataset_profile(spark, odd).collect()}
+    for name, frame in (("clean_trips", star.clean_trips_of(spark, odd)), ("clean_zones", star.clean_zones_of(spark, odd))):
+        cells = frame.toPandas()
+        assert [key for key in found if key[0] == name] == [(name, column) for column in cells.columns]
+        for position, column in enumerate(cells.columns, 1):
+            row, missing = found[name, column], int(cells[column].isna().sum())
+            assert tuple(row)[2:] == (position, len(cells), missing, missing > 0, bool(cells.duplicated().any()))
+
+
+def test_profile_of_a_table_without_rows(spark):
+    rows = profile_columns(spark.createDataFrame([], "a int, b double"), "none").collect()
+    assert [tuple(row) for row in rows] == [("none", "a", 1, 0, 0, False, False), ("none", "b", 2, 0, 0, False, False)]
