@@ -167,7 +167,7 @@ def triangular_factors(distinct: DataFrame, middle: dict[int, Centre]) -> DataFr
 
         yield from _factor_rows(factors())
 
-    def merge(key, table: pa.Table) -> pa.Table:
+    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         width, part = (value.as_py() for value in key)
         factor = None
         for other in table.column("factor"):

@@ -57,6 +57,18 @@ def test_whitened_vectors_equal_dense_solution(spark):
     check(found, list(range(len(long), len(long) + len(short))), short)
 
 
+def test_factors_of_many_tasks_are_merged(spark):
+    rng = np.random.default_rng(6)
+    steps = [rng.integers(-500, 500, width).tolist() for width in (2, 5) for _ in range(400)]
+    frame = spark.createDataFrame([(row,) for row in steps], "steps array<long>").repartition(40).checkpoint()
+    middle = whitening.centres(frame)
+    factors = {row.width: np.array(row.factor).reshape(row.width, -1) for row in whitening.triangular_factors(frame, middle).collect()}
+    for width in (2, 5):
+        rows = np.array([row for row in steps if len(row) == width], dtype=float)
+        rows -= rows.mean(axis=0)
+        assert np.allclose(factors[width].T @ factors[width], rows.T @ rows)
+
+
 def test_vectors_without_variance_have_no_components(spark):
     same = spark.createDataFrame([(1, [0.5, 0.25], None), (2, [0.5, 0.25], None)], SCHEMA)
     assert whitening.whitened_vectors(same, "vec_id", "embedding").collect() == []
