@@ -12,30 +12,39 @@ from pyspark.sql import functions as F
 
 from fareflow import workspace
 from fareflow.llm import jobs, lines, minhash, mixing, pieces, toxicity
+from fareflow.llm.text import set_apart
 from fareflow.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose nearest labelled examples are mostly toxic."""
+    """Drop documents whose nearest labelled examples are mostly toxic. Those without text stay."""
     model = jobs.toxicity_model(documents, read_table(spark, tables_dir, "labels"))
-    scored = toxicity.add_toxicity(documents, model)
-    return scored.where("predicted = 0").select(*documents.columns)
+    rows, names = set_apart(documents)
+    scored = toxicity.add_toxicity(rows, model, names["text"])
+    return scored.where("predicted = 0").select(*rows.columns).toDF(*documents.columns)
 
 
 def drop_repeats(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that an earlier document has, and documents of which nothing is left."""
-    cleaned = lines.drop_repeated_passages(documents)
-    left = (F.col("removed_lines") == 0) | (F.trim("text") != "")
-    return with_length(cleaned.where(left).select(*documents.columns))
+    """Remove passages that an earlier document has, and documents of which nothing is left.
+
+    Documents that had no text before stay.
+    """
+    rows, names = set_apart(documents)
+    cleaned = lines.drop_repeated_passages(rows, names["doc_id"], names["text"])
+    left = (F.col("removed_lines") == 0) | (F.trim(names["text"]) != "")
+    return with_length(cleaned.where(left).select(*rows.columns).toDF(*documents.columns))
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the smallest id."""
     return minhash.drop_near_duplicates(documents)
 
 
 def mix(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Take words from each source by its weight; a document comes once per pass that takes some of it."""
+    """Take words from each source by its weight; a document comes once per pass that takes some of it.
+
+    Documents without words end here.
+    """
     return with_length(mixing.mixed_documents(documents))
 
 

@@ -142,8 +142,9 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     which nothing is left; null text stays null, and rows that agree in key and text
     count as one document.
     """
-    names = [name for name in documents.columns if name.lower() != "removed_lines"]
-    documents = documents.select(*(F.col(f"`{name}`") for name in names))
+    original = [name for name in documents.columns if name.lower() != "removed_lines"]
+    documents, apart = tx.set_apart(documents.select(*(F.col(f"`{name}`") for name in original)))
+    key, text, names = apart[key], apart[text], documents.columns
     rows = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("body"))
     seeded = f"id {rows.schema['id'].dataType.simpleString()}, version long, seed long"
 
@@ -229,4 +230,4 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
         .join(copies, F.col(key).eqNullSafe(copies["id"]) & (F.col("_version") == copies["version"]), "left")
         .select(*(documents[f"`{name}`"] for name in names), "repeated")
     )
-    return joined.mapInArrow(clean, schema)
+    return joined.mapInArrow(clean, schema).toDF(*original, "removed_lines")

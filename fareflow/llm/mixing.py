@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.llm import text as tx
 from fareflow.workspace import shared_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -163,8 +164,12 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
 def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", block_words: int = 64, seed: int = 42, **options) -> DataFrame:
     """The mix as documents: one row per document and pass over it, with the words taken in ``text``.
 
-    Other columns repeat. White space before the first word taken is dropped.
+    Other columns repeat. White space before the first word taken is dropped. Documents without words, null text
+    included, have no row.
     """
+    original = documents.columns
+    documents, names = tx.set_apart(documents)
+    key, text, source = names[key], names[text], names[source]
     rows, drawn = _drawn_documents(documents, key, text, source, block_words, seed, options)
     twin = Window.partitionBy("id", "version").orderBy("start")
     rows = rows.where("size > 0").withColumn("_twin", F.row_number().over(twin))
@@ -182,4 +187,4 @@ def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     part = F.ltrim(F.array_join(chosen, ""))
     whole = F.forall("_flags", lambda flag: flag)
     columns = [F.when(whole, F.col(text)).otherwise(part).alias(text) if name == text else F.col(f"`{name}`") for name in documents.columns]
-    return flagged.select(*columns)
+    return flagged.select(*columns).toDF(*original)

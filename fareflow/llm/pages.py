@@ -253,7 +253,9 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", min_ar
 
     Null markup reads as empty. A column named ``text`` is replaced.
     """
-    kept = [name for name in pages.columns if name.lower() not in ("text", "host", "template")]
+    original = [name for name in pages.columns if name.lower() != "text"]
+    pages, names = tx.set_apart(pages.select(*(F.col(f"`{name}`") for name in original)))
+    url, html, kept = names[url], names[html], pages.columns
     rows = pages.select(*(F.col(f"`{name}`") for name in kept), host_of(F.col(url)).alias("host"))
     rows = rows.withColumn("_page", F.xxhash64(html))
     found = page_templates(rows.select("host", F.col("_page").alias("page"), F.col(html).alias("html")), min_articles)
@@ -268,4 +270,4 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", min_ar
                 made = [main_text(value, set(own or ())) for value, own in zip(texts, templates, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(made, pa.string())], names=[*kept, "text"])
 
-    return known.mapInArrow(extract, schema)
+    return known.mapInArrow(extract, schema).toDF(*original, "text")

@@ -33,6 +33,15 @@ def slices(batch: pa.RecordBatch, column: str, chars: int = SLICE_CHARS) -> Iter
             start, held = row + 1, 0
 
 
+def set_apart(frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The frame under column names that no operator uses, and the new name of each column.
+
+    Name the columns back with ``toDF`` at the end, so that a caller's columns never meet those of an operator.
+    """
+    names = {name: f"c{at}" for at, name in enumerate(frame.columns)}
+    return frame.toDF(*names.values()), names
+
+
 def append_columns(
     frame: DataFrame,
     column: str,
