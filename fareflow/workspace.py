@@ -16,6 +16,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
+#: Makes Spark delete the shuffle files of a query when the query ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,8 +61,19 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
     This cuts the lineage like a checkpoint.  Unlike one, the table is compressed,
     its size is known to later joins, and small files are read many to a task.
+    The shuffle files behind it go at once, so a job of many steps needs disk for
+    its largest step only.
     """
-    df.write.parquet(path, compression="zstd")
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP, None)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        if before is None:
+            conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            conf.set(_SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
