@@ -1,11 +1,12 @@
 """Removal of passages that recur across documents, found by rolling hashes over words.
 
 A word goes if it lies in a run of ``min_words`` words that stood in the corpus
-before. Comparing every such run would take a row per word, so a first pass
-looks at short seeds only. The content chooses them: in each run the seed with
-the least hash counts, so two equal runs always share one, wherever they stand.
-Only runs around seeds that several documents have are then compared, by digests
-of 96 bits.
+before. The content cuts each text into chunks of such runs: the seed with the
+least hash in a run names it, and neighbouring runs with one seed form a chunk.
+Equal runs so always fall under the same seed, wherever they stand, and most
+repeats show as equal chunks, one row each. Only where chunks under one seed
+differ, at the edges of passages and edits, are their runs compared one by one,
+and only in the first document that has each chunk.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -82,32 +83,46 @@ class Words:
         _, first, group = np.unique(own, return_index=True, return_inverse=True)
         return first[group]
 
-    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the seed at each place, and whether it is the least of a run."""
-        size = min(SEED_WORDS, self.width)
-        found, span = rolled(self.hashes, size, SEED), self.width - size + 1
-        least = np.where(self.whole, extreme(found, span, np.minimum), np.uint64(0))
-        edge = np.zeros(span - 1, np.uint64)
-        chosen = extreme(np.concatenate((edge, least, edge)), span, np.maximum)[: len(found)]
-        return found[: len(chosen)], (chosen == found[: len(chosen)]) & (chosen > 0)
-
-    def runs_around(self, seeds: np.ndarray) -> np.ndarray:
-        """Whether the run from each place on holds one of the marked ``seeds``."""
-        span = self.width - min(SEED_WORDS, self.width) + 1
-        before = np.concatenate(([0], np.cumsum(seeds)))
-        return (before[span:] > before[:-span])[: len(self.whole)] & self.whole
-
-    def repeated(self, marked: np.ndarray) -> np.ndarray:
+    def repeated(self, digests: np.ndarray, marked: np.ndarray) -> np.ndarray:
         """Whether each word lies in a run that is ``marked`` or, without overlap, stood in its text before."""
         if not len(self.whole):
             return np.zeros(len(self.hashes), bool)
-        first = self.first_places(rolled(self.hashes, self.width, RUN))
-        gone = self.whole & (marked[first] | (np.arange(len(first)) - first >= self.width))
+        gone = self.whole & (marked | (np.arange(len(digests)) - self.first_places(digests) >= self.width))
         edge = np.zeros(self.width, np.int64)
         before = np.cumsum(np.concatenate((edge, gone, edge[1:])))
         return before[self.width :] > before[: -self.width]
 
 
+class Chunks:
+    """Neighbouring runs of ``words`` that have the same least seed, over all its texts."""
+
+    def __init__(self, words: Words):
+        size = min(SEED_WORDS, words.width)
+        self.runs = rolled(words.hashes, words.width, RUN)
+        least = extreme(rolled(words.hashes, size, SEED), words.width - size + 1, np.minimum)
+        least = np.where(words.whole, least, np.uint64(0))
+        owner = words.owner[: len(least)]
+        cut = np.ones(len(least), bool)
+        cut[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
+        starts = np.flatnonzero(cut)
+        #: The chunk of each run; per chunk its text, its seed and the sum of its runs' digests.
+        self.of_run = np.cumsum(cut) - 1
+        self.owner, self.seeds, self.whole = owner[starts], least[starts], words.whole[starts]
+        self.digests = np.add.reduceat(self.runs, starts) if len(starts) else self.runs
+
+    def runs_in(self, listed: pa.Array) -> np.ndarray:
+        """Whether each run lies in a chunk whose digest is ``listed`` for its text."""
+        texts = np.repeat(np.arange(len(listed)), list_sizes(listed)).astype(np.uint64)
+        wanted = listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + texts * np.uint64(CHECK)
+        found = np.isin(self.digests + self.owner.astype(np.uint64) * np.uint64(CHECK), wanted)
+        return (found & self.whole)[self.of_run]
+
+
+def list_sizes(lists: pa.Array) -> np.ndarray:
+    """Length of each list; null counts as empty."""
+    return pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+
+
 def without_words_in_line(line: str, gone: np.ndarray) -> str:
     """The line without the words that are ``gone``; what stays keeps its spacing."""
     spans = [found.span() for found in re.finditer(r"\S+", line)]
@@ -146,47 +161,67 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     documents, apart = tx.set_apart(documents.select(*(F.col(f"`{name}`") for name in original)))
     key, text, names = apart[key], apart[text], documents.columns
     rows = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("body"))
-    seeded = f"id {rows.schema['id'].dataType.simpleString()}, version long, seed long"
+    chunked = f"id {rows.schema['id'].dataType.simpleString()}, version long, seeds array<long>, chunks array<long>"
 
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in tx.slices(batch, "body"):
-                words = Words(texts, min_words)
-                found, chosen = words.seeds()
-                at = np.flatnonzero(chosen)
-                at = at[np.unique(found[at] + words.owner[at].astype(np.uint64) * np.uint64(CHECK), return_index=True)[1]]
-                held = part.select(["id", "version"]).take(pa.array(words.owner[at]))
-                yield pa.RecordBatch.from_arrays([*held.columns, pa.array(found[at].view(np.int64))], names=["id", "version", "seed"])
+                chunks = Chunks(Words(texts, min_words))
+                ends = np.searchsorted(chunks.owner[chunks.whole], np.arange(len(texts) + 1)).astype(np.int32)
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(values[chunks.whole].view(np.int64)))
+                    for values in (chunks.seeds, chunks.digests)
+                ]
+                arrays = [part.column("id"), part.column("version"), *lists]
+                yield pa.RecordBatch.from_arrays(arrays, names=["id", "version", "seeds", "chunks"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in tx.slices(batch, "body"):
                 words = Words(texts, min_words)
-                shared = part.column("seeds")
-                found, chosen = words.seeds()
-                at = np.flatnonzero(chosen)
-                chosen[at] = np.isin(found[at], shared.flatten().to_numpy().view(np.uint64))
-                digest = rolled(words.hashes, min_words, RUN)
-                at = np.flatnonzero(words.runs_around(chosen) & (words.first_places(digest) == np.arange(len(digest))))
+                chunks = Chunks(words)
+                at = np.flatnonzero(chunks.runs_in(part.column("open")))
                 check = rolled(words.hashes, min_words, CHECK)[at].astype(np.uint32).view(np.int32)
                 document = part.column("document").take(pa.array(words.owner[at]))
                 place = (at - words.bounds[words.owner[at]]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [document, pa.array(place), pa.array(digest[at].view(np.int64)), pa.array(check)],
+                    [document, pa.array(place), pa.array(chunks.runs[at].view(np.int64)), pa.array(check)],
                     names=["document", "place", "digest", "check"],
                 )
 
+    def same(left: str, right: str) -> list[Column]:
+        return [F.col(f"{left}.id").eqNullSafe(F.col(f"{right}.id")), F.col(f"{left}.version") == F.col(f"{right}.version")]
+
     with StepTables(documents.sparkSession, "repeated_passages") as steps:
-        found = steps.store(rows.mapInArrow(seeds, seeded))
-        shared = found.groupBy("seed").count().where("count > 1").select("seed")
-        around = found.join(shared, "seed").groupBy("id", "version").agg(F.collect_set("seed").alias("seeds"))
-        # Numbers in the order of the keys stand for the documents, so the many runs stay small.
-        around = steps.store(around.orderBy("id", "version").withColumn("document", F.monotonically_increasing_id()))
-        same = [F.col("d.id").eqNullSafe(F.col("m.id")), F.col("d.version") == F.col("m.version")]
+        found = steps.store(rows.mapInArrow(cut, chunked).where(F.size("seeds") > 0))
+        # Numbers in the order of the keys stand for the documents, so the many chunks stay small.
+        numbers = found.select("id", "version").distinct().orderBy("id", "version")
+        numbers = steps.store(numbers.withColumn("document", F.monotonically_increasing_id()))
+        pairs = F.inline(F.arrays_zip("seeds", "chunks")).alias("seed", "chunk")
+        shared = (
+            found.select(pairs)
+            .groupBy("seed")
+            .agg(F.count("*").alias("chunks"), (F.min("chunk") != F.max("chunk")).alias("differ"))
+            .where("chunks > 1")
+            .select("seed", "differ")
+        )
+        numbered = found.alias("f").join(numbers.alias("n"), same("f", "n")).select("document", pairs)
+        numbered = steps.store(numbered.join(shared, "seed"))
+        firsts = numbered.groupBy("seed", "chunk").agg(F.min("document").alias("first"))
+        marks = (
+            numbered.join(firsts, ["seed", "chunk"])
+            .where("document > first OR differ")
+            .groupBy("document")
+            .agg(
+                F.collect_set(F.when(F.col("document") > F.col("first"), F.col("chunk"))).alias("seen"),
+                F.collect_set(F.when(F.col("document") == F.col("first"), F.col("chunk"))).alias("open"),
+            )
+        )
+        marks = steps.store(marks.join(numbers, "document"))
         compared = steps.store(
             rows.alias("d")
-            .join(around.alias("m"), same)
-            .select("m.document", "d.body", "m.seeds")
+            .join(marks.where(F.size("open") > 0).alias("m"), same("d", "m"))
+            .select("m.document", "d.body", "m.open")
             .mapInArrow(runs, "document long, place int, digest long, check int")
         )
         firsts = (
@@ -202,7 +237,9 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
             .agg(F.collect_set("place").alias("repeated"))
         )
         copies = stored(
-            around.join(places, "document").select("id", "version", "repeated"),
+            marks.join(places, "document", "left")
+            .where((F.size("seen") > 0) | F.col("repeated").isNotNull())
+            .select("id", "version", "seen", "repeated"),
             fresh_area(documents.sparkSession, "repeated_places"),
         )
     schema = StructType([*documents.schema.fields, StructField("removed_lines", LongType())])
@@ -211,11 +248,11 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
         for batch in batches:
             for part, texts in tx.slices(batch, text):
                 words = Words(texts, min_words)
-                marked = np.zeros(len(words.hashes), bool)
+                chunks = Chunks(words)
+                marked = chunks.runs_in(part.column("seen"))
                 places = part.column("repeated")
-                sizes = pa.compute.fill_null(pa.compute.list_value_length(places), 0).to_numpy()
-                marked[places.flatten().to_numpy() + np.repeat(words.bounds[:-1], sizes)] = True
-                gone = words.repeated(marked)
+                marked[places.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(words.bounds[:-1], list_sizes(places))] = True
+                gone = words.repeated(chunks.runs, marked)
                 touched = set(words.owner[gone].tolist())
                 kept, removed = list(texts), [0] * len(texts)
                 for row in touched:
@@ -228,6 +265,6 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     joined = (
         documents.withColumn("_version", F.xxhash64(text))
         .join(copies, F.col(key).eqNullSafe(copies["id"]) & (F.col("_version") == copies["version"]), "left")
-        .select(*(documents[f"`{name}`"] for name in names), "repeated")
+        .select(*(documents[f"`{name}`"] for name in names), "seen", "repeated")
     )
     return joined.mapInArrow(clean, schema).toDF(*original, "removed_lines")
