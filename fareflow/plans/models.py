@@ -35,7 +35,7 @@ def _time_features(df: DataFrame) -> DataFrame:
     })
 
 
-def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def train_test_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training rows and test rows."""
     return df.where(F.col("TripID") % 5 != 0), df.where(F.col("TripID") % 5 == 0)
 
@@ -47,35 +47,47 @@ def _mae(df: DataFrame, label: str, prediction: Column) -> float:
 
 def _regress(df: DataFrame, features: list[str], label: str, out: str, trees: int = 40,
              depth: int = 10) -> DataFrame:
-    """Fit a random forest on the training rows and score the test rows.
+    """Fit a random forest on the training rows; the test rows with their ``label`` and the prediction ``out``.
 
     A forest grows all its trees level by level in the same passes over the data.
     """
-    train, test = _split(df)
+    train, test = train_test_split(df)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep"),
         RandomForestRegressor(featuresCol="_x", labelCol=label, predictionCol="_p", numTrees=trees,
                               maxDepth=depth, maxBins=64, minInstancesPerNode=3, subsamplingRate=0.7, seed=SEED),
     ])
-    return model.fit(train).transform(test).select("TripID", F.col("_p").alias(out))
+    return model.fit(train).transform(test).select("TripID", label, F.col("_p").alias(out))
 
 
-def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted duration in minutes for each test trip (trips of 0 to 180 minutes)."""
-    keyed = star.keyed_trips_of(spark, tables_dir).withColumn("minutes", _minutes())
-    rows = _time_features(keyed.where((F.col("minutes") > 0) & (F.col("minutes") <= 180)))
-    rows = rows.withColumns({c: F.col(c).cast("double") for c in
-                             ["PULocationID", "DOLocationID", "passengers", "RatecodeID", "trip_type"]})
+def duration_rows(keyed: DataFrame) -> DataFrame:
+    """Trips of 0 to 180 minutes with their ``minutes``."""
+    timed = keyed.withColumn("minutes", _minutes())
+    return timed.where((F.col("minutes") > 0) & (F.col("minutes") <= 180))
+
+
+def predict_durations(trips: DataFrame) -> DataFrame:
+    """``predicted_minutes`` of the test rows among :func:`duration_rows`."""
+    rows = _time_features(trips).withColumns({c: F.col(c).cast("double") for c in
+                                              ["PULocationID", "DOLocationID", "passengers", "RatecodeID", "trip_type"]})
     features = ["PULocationID", "DOLocationID", "hour", "weekday", "month", "distance", "passengers",
                 "RatecodeID", "trip_type"]
     return _regress(rows, features, "minutes", "predicted_minutes")
 
 
-def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated metered fare of each standard-rate test trip, from distance, time and zones."""
-    keyed = star.keyed_trips_of(spark, tables_dir)
-    rows = _time_features(keyed.where((F.col("RatecodeID") == 1) & (F.col("fare_amount") > 0)))
-    rows = rows.withColumns({
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted duration in minutes for each test trip (trips of 0 to 180 minutes)."""
+    return predict_durations(duration_rows(star.keyed_trips_of(spark, tables_dir))).drop("minutes")
+
+
+def fare_rows(keyed: DataFrame) -> DataFrame:
+    """Standard-rate trips with a fare."""
+    return keyed.where((F.col("RatecodeID") == 1) & (F.col("fare_amount") > 0))
+
+
+def predict_fares(trips: DataFrame) -> DataFrame:
+    """``predicted_fare`` of the test rows among :func:`fare_rows`."""
+    rows = _time_features(trips).withColumns({
         "duration": _minutes(),
         "PULocationID": F.col("PULocationID").cast("double"),
         "DOLocationID": F.col("DOLocationID").cast("double"),
@@ -84,14 +96,23 @@ def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _regress(rows, features, "fare_amount", "predicted_fare")
 
 
-def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Card (1) or cash (2) prediction with the card probability, per test trip.
+def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated metered fare of each standard-rate test trip, from distance, time and zones."""
+    return predict_fares(fare_rows(star.keyed_trips_of(spark, tables_dir))).drop("fare_amount")
+
+
+def card_or_cash_rows(keyed: DataFrame) -> DataFrame:
+    """Trips paid by card (1) or in cash (2)."""
+    return keyed.where(F.col("payment_type").isin(1, 2))
+
+
+def predict_payment_types(trips: DataFrame) -> DataFrame:
+    """``predicted_payment_type`` and ``card_probability`` of the test rows among :func:`card_or_cash_rows`.
 
     Tips and totals reveal the answer and are not used.  Leaves of many trips
     keep the probabilities near the overall share where the features say little.
     """
-    keyed = star.keyed_trips_of(spark, tables_dir).where(F.col("payment_type").isin(1, 2))
-    rows = _time_features(keyed).withColumns({
+    rows = _time_features(trips).withColumns({
         "duration": _minutes(),
         "label": (F.col("payment_type") == 1).cast("double"),
         **{c: F.col(c).cast("double") for c in ["PULocationID", "DOLocationID", "passengers", "VendorID",
@@ -99,7 +120,7 @@ def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
     features = ["PULocationID", "DOLocationID", "hour", "weekday", "distance", "duration", "passengers",
                 "VendorID", "RatecodeID", "fare_amount"]
-    train, test = _split(rows)
+    train, test = train_test_split(rows)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep"),
         RandomForestClassifier(featuresCol="_x", labelCol="label", numTrees=40, maxDepth=6, maxBins=64,
@@ -110,10 +131,16 @@ def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     p = vector_to_array(F.col("_prob"))[1]
     return model.fit(train).transform(test).select(
-        "TripID", F.when(p >= 0.5, 1).otherwise(2).cast("int").alias("predicted_payment_type"), p.alias("card_probability")
+        "TripID", "payment_type", F.when(p >= 0.5, 1).otherwise(2).cast("int").alias("predicted_payment_type"),
+        p.alias("card_probability"),
     )
 
 
+def payment_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card (1) or cash (2) prediction with the card probability, per test trip."""
+    return predict_payment_types(card_or_cash_rows(star.keyed_trips_of(spark, tables_dir))).drop("payment_type")
+
+
 # -------------------------------------------------------------- zone demand
 
 FORECAST_YEAR = 2020
