@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, Str
 from fareflow.llm import text as tx
 
 MEASURES = (
-    "upper share of letters",
+    "upper-case words",
     "letters per character",
     "digits per character",
     "sentence marks per word",
@@ -57,7 +57,7 @@ def measure(text: str) -> list[float]:
         sum(map(eq, words, words[1:])) / count,
         distinct / count,
         solid / count,
-        sum(1 for word in words if not any(map(str.isalpha, word[:3]))) / count,
+        sum(1 for word in words if not any(map(str.isalpha, word))) / count,
         float(np.log1p(len(words))),
     ]
 

@@ -289,3 +289,8 @@ def test_empty_tables(spark, documents):
     assert scored.where("predicted = 0").count() == documents.count()
     model = quality.fit_quality_model(none, none)
     assert quality.add_quality(documents, model).count() == documents.count()
+
+
+def test_words_without_a_letter_are_told_by_the_whole_word():
+    at = quality.MEASURES.index("words without a letter")
+    assert quality.measure('("""a") 1234 ... 007b')[at] == 0.5 and quality.measure("")[at] == 0
