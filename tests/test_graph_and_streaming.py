@@ -13,6 +13,7 @@ from fareflow.streaming.jobs import (
     dedup_ingest,
     parquet_stream,
     run_complete,
+    track_vendor_revenue,
     zone_hourly_counts,
 )
 
@@ -95,6 +96,20 @@ def test_complete_mode_results_and_late_audit(spark, tmp_path):
     assert audit.where(F.col("late_rows") > 1).count() == 0
 
 
+def test_repeats_are_found_without_state_in_memory(spark, tmp_path):
+    src, base = str(tmp_path / "src"), str(tmp_path / "base")
+    # Made-up trips; two differ only in which cell is missing, and one has its sign on a zero.
+    a, b = (2.0, "2020-01-05 10:15:00", None, 1), (None, "2020-01-05 10:15:00", 2.0, 1)
+    zero, minus = (1.0, "2020-01-05 11:00:00", 0.0, 1), (1.0, "2020-01-05 11:00:00", -0.0, 1)
+    want = {(None, "2020-01-05", 1, 2.0), (1.0, "2020-01-05", 1, 0.0), (2.0, "2020-01-05", 1, None)}
+    for delivery in ([a, b, zero], [b, a, minus, a]):
+        _deliver(spark, src, [delivery])
+        stream = parquet_stream(spark, src, spark.read.parquet(src).schema, max_files_per_trigger=1)
+        got = track_vendor_revenue(stream, base, f"{base}/checkpoint").collect()
+        assert {(r.VendorID, str(r.pickup_date), r.trips, r.revenue) for r in got} == want and len(got) == 3
+    assert not (tmp_path / "base/checkpoint/state").exists()
+
+
 def test_hourly_counts_refuse_unparseable_pickup_times(spark):
     # Made-up records; the second time is broken on purpose.
     schema = "PULocationID long, lpep_pickup_datetime string, total_amount double"
