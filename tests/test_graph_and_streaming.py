@@ -107,7 +107,10 @@ def test_repeats_are_found_without_state_in_memory(spark, tmp_path):
         stream = parquet_stream(spark, src, spark.read.parquet(src).schema, max_files_per_trigger=1)
         got = track_vendor_revenue(stream, base, f"{base}/checkpoint").collect()
         assert {(r.VendorID, str(r.pickup_date), r.trips, r.revenue) for r in got} == want and len(got) == 3
+        dedup_ingest(stream, f"{base}/landing", f"{base}/landing_checkpoint")
+        assert spark.read.parquet(f"{base}/landing").count() == 3
     assert not (tmp_path / "base/checkpoint/state").exists()
+    assert not (tmp_path / "base/landing_checkpoint/state").exists()
 
 
 def test_hourly_counts_refuse_unparseable_pickup_times(spark):
