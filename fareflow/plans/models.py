@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareflow import workspace
 from fareflow.plans import star
 
 SEED = 7
@@ -171,7 +172,9 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier; if it does better, it is fitted again up to October and used.  The
     windows run per zone over at most 366 rows.
     """
-    daily = daily_zone_pickups(star.clean_trips_of(spark, tables_dir))
+    # Fitting and checking read the counts many times: store them, so that the trips are cleaned once.
+    daily = workspace.stored(daily_zone_pickups(star.clean_trips_of(spark, tables_dir)),
+                             workspace.fresh_area(spark, "daily_zone_pickups"))
     w = Window.partitionBy("pickup_zone_id").orderBy("pickup_date")
     feats = daily
     for k in _LAGS:

@@ -56,3 +56,23 @@ def test_clusters_cover_every_zone(spark, tiny):
     trips = star.clean_trips_of(spark, tiny)
     assert set(out.zone_id) == {r[0] for r in trips.select("PULocationID").distinct().collect()}
     assert out.pickups.sum() == trips.count()
+
+
+def test_demand_forecast_cleans_the_trips_once(spark, tmp_path):
+    from datetime import date, timedelta
+
+    from fareflow.plans import models
+    from fareflow.plans.schemas import RAW_TRIP_COLUMNS
+
+    # Made-up trips: zone 1 has one pickup a day, zone 2 two.
+    texts = {"lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag"}
+    schema = ", ".join(f"{c} {'string' if c in texts else 'double'}" for c in RAW_TRIP_COLUMNS)
+    trips = []
+    for day in range(366):
+        for zone, minute in ((1, 0), (2, 0), (2, 30)):
+            at = f"{date(2020, 1, 1) + timedelta(day)} 08:{minute:02d}:00"
+            trips.append(tuple(at if c.endswith("datetime") else "N" if c in texts else float(zone) for c in RAW_TRIP_COLUMNS))
+    spark.createDataFrame(trips, schema).write.parquet(str(tmp_path / "trip_records.parquet"))
+    forecast = models.zone_demand_forecast(spark, str(tmp_path))
+    assert forecast.count() == 2 * 61
+    assert not [path for path in forecast.inputFiles() if "trip_records" in path]
