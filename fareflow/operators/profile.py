@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from fareflow.functions.columns import double_text, is_missing
+from fareflow.functions.columns import double_text, is_missing, row_digest
 from fareflow.sources.tables import spread
 
 PROFILE_SCHEMA = "dataset string, rows bigint, columns int, any_null boolean, any_repeated boolean"
@@ -16,8 +16,8 @@ def profile_dataset(df: DataFrame, dataset: str) -> DataFrame:
     """One row: shape, whether any cell is missing, whether any row repeats.
 
     Shape and missing cells come from one aggregation; repeats compare the
-    row count with the number of distinct rows (nulls equal), which Spark
-    computes with a partial aggregation before its shuffle.
+    row count with the number of distinct rows (nulls equal), told apart by
+    their digests so that only 16 bytes of each row are shuffled.
     """
     missing_any = F.lit(False)
     for c in df.columns:
@@ -27,18 +27,26 @@ def profile_dataset(df: DataFrame, dataset: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.lit(len(df.columns)).cast("int").alias("columns"),
         F.coalesce(F.max(missing_any), F.lit(False)).alias("any_null"),
-        (F.count(F.lit(1)) > F.count_distinct(F.struct(*df.columns))).alias("any_repeated"),
+        (F.count(F.lit(1)) > F.count_distinct(*row_digest(df.columns))).alias("any_repeated"),
     )
 
 
 def profile_columns(df: DataFrame, dataset: str) -> DataFrame:
     """One row per column with its missing cells, beside the row count and whether any whole row repeats.
 
-    One aggregation over the table answers all of it; a table without rows still has a row per column.
+    One pass over the table answers all of it: of each distinct row only the digest, the missing
+    cells and the number of copies are shuffled. A table without rows still has a row per column.
     """
-    found = df.agg(
-        F.count("*").alias("rows"), (F.count("*") > F.count_distinct(F.struct(*(f"`{c}`" for c in df.columns)))).alias("repeated"),
-        F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(at).alias("position"), F.count_if(is_missing(df, c)).alias("missing"))
+    one, two = row_digest(df.columns)
+    distinct = df.select(one.alias("one"), two.alias("two"), F.array(*(is_missing(df, c) for c in df.columns)).alias("gaps")) \
+        .groupBy("one", "two", "gaps").agg(F.count("*").alias("copies"))
+
+    def copies(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("copies"))), F.lit(0))
+
+    found = distinct.agg(
+        copies(F.lit(True)).alias("rows"), (copies(F.lit(True)) > F.count("*")).alias("repeated"),
+        F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(at).alias("position"), copies(F.col("gaps")[at - 1]).alias("missing"))
                   for at, c in enumerate(df.columns, 1))).alias("columns"),
     )
     return found.select("rows", "repeated", F.inline("columns")).select(

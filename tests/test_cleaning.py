@@ -166,3 +166,18 @@ def test_negative_tax_and_zero_total_are_kept(spark):
     raw = spark.createDataFrame([trip(total=0.0)], RAW_DDL).withColumn("mta_tax", F.lit(-0.5))
     row = star.clean_trips(raw).first()
     assert row.total_amount == 0.0 and row.mta_tax == -0.5
+
+
+def test_profiles_compare_rows_by_digest(spark):
+    from fareflow.operators.profile import profile_columns, profile_dataset
+
+    # The rows differ only in which cell is missing.
+    gaps = spark.createDataFrame([(1.0, None), (None, 1.0), (float("nan"), 1.0)], "a double, b double")
+    for rows, repeated in ((gaps, False), (gaps.union(gaps.limit(1)), True), (gaps.limit(0), False)):
+        whole, columns = profile_dataset(rows, "gaps"), profile_columns(rows, "gaps")
+        assert whole.first().any_repeated is repeated
+        assert [(r.column_name, r.rows, r.missing, r.any_repeated) for r in columns.collect()] == [
+            (c, rows.count(), rows.where(f"{c} IS NULL OR isnan({c})").count(), repeated) for c in "ab"]
+        for profile in (whole, columns):
+            assert "distinct struct" not in profile._jdf.queryExecution().analyzed().toString()
+            assert "xxhash64" in profile._jdf.queryExecution().analyzed().toString()
