@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow import workspace
+from fareflow.functions.columns import row_digest
 from fareflow.operators.profile import profile_columns
 from fareflow.operators.relational import limit_rows
 from fareflow.operators.quality import (
@@ -57,7 +58,7 @@ class StageReport:
 
 
 def stage_clean_trips(spark: SparkSession, raw: DataFrame, base: str | None = None) -> StageReport:
-    """Clean raw trips and publish them as a new CSV version with a header.
+    """Clean raw trips and publish them as a new version: gzipped CSV files with a header.
 
     Returns the staged folder and trips, the row counts before cleaning (all
     rows and distinct rows, from one aggregation) and after it, and the stored
@@ -65,9 +66,9 @@ def stage_clean_trips(spark: SparkSession, raw: DataFrame, base: str | None = No
     """
     base = base or workspace.area(spark, *STAGED_TRIPS)
     clean = star.clean_trips(raw)
-    path = versions.publish(spark, base, lambda p: write_csv(clean, p))
+    path = versions.publish(spark, base, lambda p: write_csv(clean, p, compression="gzip"))
     staged = read_staged_trips(spark, path, clean.schema)
-    before = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*raw.columns)).alias("d")).first()
+    before = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(*row_digest(raw.columns)).alias("d")).first()
     profile = _stored_profile(spark, staged, "clean_trips", base)
     return StageReport(path, int(before["n"]), int(profile.first()["rows"]), profile, staged, int(before["d"]))
 

@@ -160,13 +160,13 @@ def read_csv_inferred(spark: SparkSession, path: str, tokens: Iterable[str] = NA
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write CSV part files of bounded size with a header; text round-trips exactly and null is ``\\N``.
 
     Text that begins with a backslash gets another one, so that none can pass for null.
     """
     df = df.withColumns({name: F.regexp_replace(f"`{name}`", r"^\\", r"\\\\") for name in _text_columns(df)})
-    df.write.mode(mode).options(**_STAGED_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
+    df.write.mode(mode).options(**_STAGED_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, compression=compression)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -71,3 +71,16 @@ def test_stored_profile_has_every_column(spark, odd):
 def test_profile_of_a_table_without_rows(spark):
     rows = profile_columns(spark.createDataFrame([], "a int, b double"), "none").collect()
     assert [tuple(row) for row in rows] == [("none", "a", 1, 0, 0, False, False), ("none", "b", 2, 0, 0, False, False)]
+
+
+def test_staged_trips_are_compressed(spark, tmp_path):
+    from fareflow.plans.schemas import RAW_TRIP_COLUMNS
+    from fareflow.plans.staging import stage_clean_trips
+
+    # One made-up trip, delivered twice.
+    texts = {"lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag"}
+    schema = ", ".join(f"{c} {'string' if c in texts else 'double'}" for c in RAW_TRIP_COLUMNS)
+    trip = tuple("2020-01-05 10:15:00" if c.endswith("datetime") else "N" if c in texts else 1.0 for c in RAW_TRIP_COLUMNS)
+    report = stage_clean_trips(spark, spark.createDataFrame([trip, trip], schema), str(tmp_path))
+    assert (report.rows_before, report.distinct_before, report.rows_after, report.staged.count()) == (2, 1, 1, 1)
+    assert all(path.endswith(".csv.gz") for path in report.staged.inputFiles())
