@@ -24,13 +24,15 @@ def add_surrogate_key(
     order_by: Sequence[str | Column],
     stage_dir: str,
     partitions: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``name``: the zero-based position of each row in ``order_by`` order.
 
     The key runs from 0 to n-1 without gaps and depends only on the data, not
     on file order or partitioning.  Rows equal in every ``order_by`` column
     get consecutive keys in some order, so order by all columns when the key
-    must be fully reproducible.
+    must be fully reproducible.  With ``distinct`` one of each set of
+    identical rows is kept; ``order_by`` must then be columns of ``df``.
 
     How it scales: the rows are range-partitioned on the sort key (Spark
     samples split points, so even one busy day is spread over many tasks),
@@ -44,8 +46,10 @@ def add_surrogate_key(
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     keys = [c.asc_nulls_first() for c in cols]
     n = _partitions(df, partitions)
+    dealt = df.repartitionByRange(n, *keys)
+    # Identical rows have equal sort keys, so they are in one partition already: this needs no other shuffle.
     ranked = (
-        df.repartitionByRange(n, *keys)
+        (dealt.dropDuplicates() if distinct else dealt)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

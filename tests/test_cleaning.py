@@ -181,3 +181,21 @@ def test_profiles_compare_rows_by_digest(spark):
         for profile in (whole, columns):
             assert "distinct struct" not in profile._jdf.queryExecution().analyzed().toString()
             assert "xxhash64" in profile._jdf.queryExecution().analyzed().toString()
+
+
+def test_copies_go_before_and_after_keys_but_trips_equal_by_narrowing_stay(spark, tmp_path):
+    # Made-up trips: a copy, and one that only truncation makes equal.
+    row = trip()
+    at = [field.split()[0] for field in RAW_DDL.split(",")].index("passenger_count")
+    other = (*row[:at], row[at] + 0.5, *row[at + 1 :])
+    raw = spark.createDataFrame([row, row, other, other], RAW_DDL).repartition(4)
+    assert star.clean_trips(raw).count() == 2
+    keyed = star.clean_keyed_trips(raw, str(tmp_path / "keys"))
+    assert sorted(r.TripID for r in keyed.collect()) == [0, 1]
+    assert keyed.columns == ["TripID", *star.clean_trips(raw).columns]
+
+
+def test_no_task_gathers_the_trips_of_a_whole_file_to_find_copies(spark):
+    plan = star.clean_trips(spark.createDataFrame([trip()], RAW_DDL))._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("Exchange") :]
+    assert "Aggregate" in plan and "Aggregate" not in before_shuffle and plan.count("Exchange") == 1
