@@ -1,7 +1,6 @@
 """Learning jobs: trip duration, fare, payment type and zone demand.
 
-Training and scoring run on Spark ML (random forests, k-means,
-linear regression); feature engineering is DataFrame expressions.  Train
+Training and scoring run on Spark ML (linear regression, a random forest, k-means); feature engineering is DataFrame expressions.  Train
 and test rows are split by ``TripID % 5`` (test when 0), so the split is
 reproducible and independent of partitioning.  The demand forecast is split
 by date instead, and keeps last week's count where that does better.
@@ -14,11 +13,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow import workspace
+from fareflow.operators.relational import bounded_broadcast
 from fareflow.plans import star
 
 SEED = 7
@@ -36,6 +36,23 @@ def _time_features(df: DataFrame) -> DataFrame:
     })
 
 
+def _one_of(code: Column, values: range) -> Column:
+    """One feature per value: 1 where ``code`` has it, else 0. Looked up in a table, which keeps the generated code short."""
+    rows = [[float(at == value) for at in values] for value in values]
+    return F.coalesce(F.get(F.lit(rows), code - values.start), F.lit([0.0] * len(values)))
+
+
+def _bent(amount: Column, bends: list[float]) -> Column:
+    """Features for a line with a bend at each of ``bends``, flat outside 0 and the last, so outliers have no pull."""
+    return F.array(*(F.least(F.greatest(amount.cast("double"), F.lit(0.0)), F.lit(float(bend))) for bend in bends))
+
+
+MILES = [0.2, 0.5, 1, 2, 3, 5, 8, 12, 20, 40]
+MINUTES = [1, 3, 5, 10, 15, 20, 30, 45, 60, 90, 180]
+#: So many average trips are added to those of a zone or zone pair before their mean is taken.
+PRIOR_TRIPS = 20
+
+
 def train_test_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training rows and test rows."""
     return df.where(F.col("TripID") % 5 != 0), df.where(F.col("TripID") % 5 == 0)
@@ -46,19 +63,45 @@ def _mae(df: DataFrame, label: str, prediction: Column) -> float:
     return float(value) if value is not None else 0.0
 
 
-def _regress(df: DataFrame, features: list[str], label: str, out: str, trees: int = 40,
-             depth: int = 10) -> DataFrame:
-    """Fit a random forest on the training rows; the test rows with their ``label`` and the prediction ``out``.
+def _with_zone_means(df: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
+    """Add the mean ``label`` of the training trips from the same zone, to the same zone, and between both.
 
-    A forest grows all its trees level by level in the same passes over the data.
+    A training trip gets the means of the other three of four parts, so its own label is not in them.  Means of
+    few trips are drawn to the wider mean.  The sums are four rows per zone pair at most, stored once.
     """
-    train, test = train_test_split(df)
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep"),
-        RandomForestRegressor(featuresCol="_x", labelCol=label, predictionCol="_p", numTrees=trees,
-                              maxDepth=depth, maxBins=64, minInstancesPerNode=3, subsamplingRate=0.7, seed=SEED),
-    ])
-    return model.fit(train).transform(test).select("TripID", label, F.col("_p").alias(out))
+    spark, ends, part = df.sparkSession, ["PULocationID", "DOLocationID"], (F.col("TripID") % 5).cast("int")
+    pairs = workspace.stored(
+        train_test_split(df)[0].groupBy(*ends, part.alias("part")).agg(F.sum(label).alias("total"), F.count(F.lit(1)).alias("trips")),
+        workspace.fresh_area(spark, "zone_means"))
+    # Entry k holds the sum without part k; test trips are part 0, which has no sums.
+    merged = [F.array(*(F.sum(F.when(F.col("part") != k, F.col(c)).otherwise(0)) for k in range(5))).alias(c)
+              for c in ("total", "trips")]
+    everywhere = pairs.agg(*merged).first()
+    mean = F.lit(everywhere["total"][0] / everywhere["trips"][0])
+
+    def drawn_to(prior: Column) -> Column:
+        total, trips = (F.coalesce(F.get(c, part), F.lit(0)) for c in ("total", "trips"))
+        return (total + PRIOR_TRIPS * prior) / (trips + PRIOR_TRIPS)
+
+    names = ["_from_mean", "_to_mean", "_pair_mean"]
+    for name, keys in zip(names, ([ends[0]], [ends[1]], ends), strict=True):
+        sums = bounded_broadcast(pairs.groupBy(*keys).agg(*merged), base=pairs)
+        prior = (F.col(names[0]) + F.col(names[1])) / 2 if len(keys) == 2 else mean
+        df = df.join(sums, keys, "left").withColumn(name, drawn_to(prior)).drop("total", "trips")
+    return df, names
+
+
+def _regress(df: DataFrame, features: list[Column], label: str, out: str) -> DataFrame:
+    """Fit a linear model of the ``features`` (arrays) on all training rows; the test rows with their ``label`` and the prediction ``out``.
+
+    The fit solves the normal equations, which one pass over the rows sums up, so its time and memory per row
+    do not depend on how many there are.  The zones enter by their :func:`_with_zone_means`.
+    """
+    df, means = _with_zone_means(df, label)
+    vector = array_to_vector(F.concat(*features, F.array(*means)))
+    train, test = train_test_split(df.select("TripID", label, vector.alias("_x")))
+    model = LinearRegression(featuresCol="_x", labelCol=label, predictionCol="_p", solver="normal", regParam=1e-5)
+    return model.fit(train).transform(test).select("TripID", label, F.greatest("_p", F.lit(0.0)).alias(out))
 
 
 def duration_rows(keyed: DataFrame) -> DataFrame:
@@ -69,11 +112,13 @@ def duration_rows(keyed: DataFrame) -> DataFrame:
 
 def predict_durations(trips: DataFrame) -> DataFrame:
     """``predicted_minutes`` of the test rows among :func:`duration_rows`."""
-    rows = _time_features(trips).withColumns({c: F.col(c).cast("double") for c in
-                                              ["PULocationID", "DOLocationID", "passengers", "RatecodeID", "trip_type"]})
-    features = ["PULocationID", "DOLocationID", "hour", "weekday", "month", "distance", "passengers",
-                "RatecodeID", "trip_type"]
-    return _regress(rows, features, "minutes", "predicted_minutes")
+    distance = _bent(F.col("distance"), MILES)
+    # Miles take longer at some times of the day.
+    speeds = F.array(*(F.when(F.floor(F.hour("pickup_time") / 3) == part, distance[7]).otherwise(0.0) for part in range(1, 8)))
+    features = [distance, speeds, _one_of(F.hour("pickup_time"), range(1, 24)), _one_of(F.weekday("pickup_time"), range(1, 7)),
+                _one_of(F.month("pickup_time"), range(2, 13)), _one_of(F.col("RatecodeID"), range(2, 7)),
+                _one_of(F.col("trip_type"), range(2, 3)), _bent(F.col("passengers"), [1, 6])]
+    return _regress(trips, features, "minutes", "predicted_minutes")
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +133,9 @@ def fare_rows(keyed: DataFrame) -> DataFrame:
 
 def predict_fares(trips: DataFrame) -> DataFrame:
     """``predicted_fare`` of the test rows among :func:`fare_rows`."""
-    rows = _time_features(trips).withColumns({
-        "duration": _minutes(),
-        "PULocationID": F.col("PULocationID").cast("double"),
-        "DOLocationID": F.col("DOLocationID").cast("double"),
-    })
-    features = ["distance", "duration", "hour", "weekday", "PULocationID", "DOLocationID"]
-    return _regress(rows, features, "fare_amount", "predicted_fare")
+    features = [_bent(F.col("distance"), MILES), _bent(_minutes(), MINUTES),
+                _one_of(F.hour("pickup_time"), range(1, 24)), _one_of(F.weekday("pickup_time"), range(1, 7))]
+    return _regress(trips, features, "fare_amount", "predicted_fare")
 
 
 def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:

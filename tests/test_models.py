@@ -76,3 +76,16 @@ def test_demand_forecast_cleans_the_trips_once(spark, tmp_path):
     forecast = models.zone_demand_forecast(spark, str(tmp_path))
     assert forecast.count() == 2 * 61
     assert not [path for path in forecast.inputFiles() if "trip_records" in path]
+
+
+def test_fares_on_a_straight_tariff_are_met_nearly_exactly(spark):
+    from datetime import datetime, timedelta
+
+    # Made-up trips at 3 dollars and 2 a mile.
+    start = datetime(2020, 1, 1)
+    trips = [(i, start + timedelta(minutes=i), start + timedelta(minutes=i + 5 + i % 7), 1 + i % 3, 1 + i % 4, miles, 3 + 2 * miles)
+             for i in range(1000) for miles in [0.5 + i * 7919 % 1000 / 100]]
+    trips = spark.createDataFrame(trips, "TripID long, pickup_time timestamp_ntz, dropoff_time timestamp_ntz, PULocationID int, "
+                                         "DOLocationID int, distance double, fare_amount double")
+    worst = models.predict_fares(trips).agg(F.max(F.abs(F.col("fare_amount") - F.col("predicted_fare")))).first()[0]
+    assert worst < 0.05
