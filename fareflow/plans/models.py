@@ -1,13 +1,16 @@
 """Learning jobs: trip duration, fare, payment type and zone demand.
 
-Training and scoring run on Spark ML (linear regression, a random forest, k-means); feature engineering is DataFrame expressions.  Train
-and test rows are split by ``TripID % 5`` (test when 0), so the split is
-reproducible and independent of partitioning.  The demand forecast is split
-by date instead, and keeps last week's count where that does better.
+Durations and fares are linear models that each task sums up in numpy; the
+others run on Spark ML (linear regression, a random forest, k-means) with
+features from DataFrame expressions.  Train and test rows are split by
+``TripID % 5`` (test when 0), so the split is reproducible and independent of
+partitioning.  The demand forecast is split by date instead, and keeps last
+week's count where that does better.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow import workspace
+from fareflow.operators.regression import Features, bent, fit_linear, one_of, predict_linear
 from fareflow.operators.relational import bounded_broadcast
 from fareflow.plans import star
 
@@ -36,17 +40,6 @@ def _time_features(df: DataFrame) -> DataFrame:
     })
 
 
-def _one_of(code: Column, values: range) -> Column:
-    """One feature per value: 1 where ``code`` has it, else 0. Looked up in a table, which keeps the generated code short."""
-    rows = [[float(at == value) for at in values] for value in values]
-    return F.coalesce(F.get(F.lit(rows), code - values.start), F.lit([0.0] * len(values)))
-
-
-def _bent(amount: Column, bends: list[float]) -> Column:
-    """Features for a line with a bend at each of ``bends``, flat outside 0 and the last, so outliers have no pull."""
-    return F.array(*(F.least(F.greatest(amount.cast("double"), F.lit(0.0)), F.lit(float(bend))) for bend in bends))
-
-
 MILES = [0.2, 0.5, 1, 2, 3, 5, 8, 12, 20, 40]
 MINUTES = [1, 3, 5, 10, 15, 20, 30, 45, 60, 90, 180]
 #: So many average trips are added to those of a zone or zone pair before their mean is taken.
@@ -91,17 +84,20 @@ def _with_zone_means(df: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
     return df, names
 
 
-def _regress(df: DataFrame, features: list[Column], label: str, out: str) -> DataFrame:
-    """Fit a linear model of the ``features`` (arrays) on all training rows; the test rows with their ``label`` and the prediction ``out``.
+def _regress(df: DataFrame, inputs: dict[str, Column], features: Features, label: str, out: str) -> DataFrame:
+    """Fit a linear model of the ``features`` of ``inputs`` on all training rows; the test rows with their ``label`` and the prediction ``out``.
 
     The fit solves the normal equations, which one pass over the rows sums up, so its time and memory per row
     do not depend on how many there are.  The zones enter by their :func:`_with_zone_means`.
     """
     df, means = _with_zone_means(df, label)
-    vector = array_to_vector(F.concat(*features, F.array(*means)))
-    train, test = train_test_split(df.select("TripID", label, vector.alias("_x")))
-    model = LinearRegression(featuresCol="_x", labelCol=label, predictionCol="_p", solver="normal", regParam=1e-5)
-    return model.fit(train).transform(test).select("TripID", label, F.greatest("_p", F.lit(0.0)).alias(out))
+
+    def with_means(at: dict[str, np.ndarray]) -> list[np.ndarray]:
+        return [*features(at), *(at[name][:, None] for name in means)]
+
+    train, test = train_test_split(df.select("TripID", label, *(c.alias(name) for name, c in inputs.items()), *means))
+    weights = fit_linear(train.drop("TripID"), with_means, label)
+    return predict_linear(test, with_means, weights, ["TripID", label], out)
 
 
 def duration_rows(keyed: DataFrame) -> DataFrame:
@@ -112,13 +108,17 @@ def duration_rows(keyed: DataFrame) -> DataFrame:
 
 def predict_durations(trips: DataFrame) -> DataFrame:
     """``predicted_minutes`` of the test rows among :func:`duration_rows`."""
-    distance = _bent(F.col("distance"), MILES)
-    # Miles take longer at some times of the day.
-    speeds = F.array(*(F.when(F.floor(F.hour("pickup_time") / 3) == part, distance[7]).otherwise(0.0) for part in range(1, 8)))
-    features = [distance, speeds, _one_of(F.hour("pickup_time"), range(1, 24)), _one_of(F.weekday("pickup_time"), range(1, 7)),
-                _one_of(F.month("pickup_time"), range(2, 13)), _one_of(F.col("RatecodeID"), range(2, 7)),
-                _one_of(F.col("trip_type"), range(2, 3)), _bent(F.col("passengers"), [1, 6])]
-    return _regress(trips, features, "minutes", "predicted_minutes")
+    inputs = {"hour": F.hour("pickup_time"), "weekday": F.weekday("pickup_time"), "month": F.month("pickup_time"),
+              **{c: F.col(c) for c in ("distance", "RatecodeID", "trip_type", "passengers")}}
+
+    def features(at: dict[str, np.ndarray]) -> list[np.ndarray]:
+        # Miles take longer at some times of the day.
+        speeds = bent(at["distance"], [12]) * one_of(at["hour"] // 3, range(1, 8))
+        return [bent(at["distance"], MILES), speeds, one_of(at["hour"], range(1, 24)), one_of(at["weekday"], range(1, 7)),
+                one_of(at["month"], range(2, 13)), one_of(at["RatecodeID"], range(2, 7)), one_of(at["trip_type"], range(2, 3)),
+                bent(at["passengers"], [1, 6])]
+
+    return _regress(trips, inputs, features, "minutes", "predicted_minutes")
 
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,9 +133,13 @@ def fare_rows(keyed: DataFrame) -> DataFrame:
 
 def predict_fares(trips: DataFrame) -> DataFrame:
     """``predicted_fare`` of the test rows among :func:`fare_rows`."""
-    features = [_bent(F.col("distance"), MILES), _bent(_minutes(), MINUTES),
-                _one_of(F.hour("pickup_time"), range(1, 24)), _one_of(F.weekday("pickup_time"), range(1, 7))]
-    return _regress(trips, features, "fare_amount", "predicted_fare")
+    inputs = {"hour": F.hour("pickup_time"), "weekday": F.weekday("pickup_time"), "distance": F.col("distance"), "duration": _minutes()}
+
+    def features(at: dict[str, np.ndarray]) -> list[np.ndarray]:
+        return [bent(at["distance"], MILES), bent(at["duration"], MINUTES), one_of(at["hour"], range(1, 24)),
+                one_of(at["weekday"], range(1, 7))]
+
+    return _regress(trips, inputs, features, "fare_amount", "predicted_fare")
 
 
 def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
