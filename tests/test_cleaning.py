@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fareflow.functions.columns import parse_wallclock
 from fareflow.operators.clean import drop_duplicate_rows, drop_empty_columns, empty_columns
 from fareflow.operators.quality import (
     QualityCheckFailed,
@@ -199,3 +200,9 @@ def test_no_task_gathers_the_trips_of_a_whole_file_to_find_copies(spark):
     plan = star.clean_trips(spark.createDataFrame([trip()], RAW_DDL))._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan[plan.index("Exchange") :]
     assert "Aggregate" in plan and "Aggregate" not in before_shuffle and plan.count("Exchange") == 1
+
+
+def test_each_time_is_parsed_once(spark):
+    times = spark.createDataFrame([("2020-01-01 00:00:05",)], "at string").select(parse_wallclock(F.col("at")).alias("at"))
+    plan = times._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and str(times.first()["at"]) == "2020-01-01 00:00:05"
