@@ -9,13 +9,15 @@ and a rerun replaces the output whole.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow import workspace
-from fareflow.functions.columns import row_digest
+from fareflow.functions.columns import is_missing, row_digest
 from fareflow.operators.profile import profile_columns
 from fareflow.operators.relational import limit_rows
 from fareflow.operators.quality import (
@@ -32,6 +34,7 @@ from fareflow.plans.schemas import (
     PAYMENT_COLUMNS,
     REQUIRED_TRIP_COLUMNS,
     REQUIRED_ZONE_COLUMNS,
+    TRIP_RENAMES,
     ZONE_SCHEMA,
 )
 from fareflow.sources import versions
@@ -68,9 +71,14 @@ def stage_clean_trips(spark: SparkSession, raw: DataFrame, base: str | None = No
     clean = star.clean_trips(raw)
     path = versions.publish(spark, base, lambda p: write_csv(clean, p, compression="gzip"))
     staged = read_staged_trips(spark, path, clean.schema)
-    before = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(*row_digest(raw.columns)).alias("d")).first()
+    # The staged trips are the distinct rows without gaps, so only those with gaps are left to compare.
+    columns = [c for c in raw.columns if TRIP_RENAMES.get(c, c) in clean.columns]
+    gaps = reduce(or_, [is_missing(raw, c) for c in columns])
+    before = raw.agg(F.count(F.lit(1)).alias("n"),
+                     F.count_distinct(*(F.when(gaps, part) for part in row_digest(raw.columns))).alias("d")).first()
     profile = _stored_profile(spark, staged, "clean_trips", base)
-    return StageReport(path, int(before["n"]), int(profile.first()["rows"]), profile, staged, int(before["d"]))
+    after = int(profile.first()["rows"])
+    return StageReport(path, int(before["n"]), after, profile, staged, after + int(before["d"]))
 
 
 def _stored_profile(spark: SparkSession, staged: DataFrame, name: str, base: str) -> DataFrame:

@@ -84,3 +84,16 @@ def test_staged_trips_are_compressed(spark, tmp_path):
     report = stage_clean_trips(spark, spark.createDataFrame([trip, trip], schema), str(tmp_path))
     assert (report.rows_before, report.distinct_before, report.rows_after, report.staged.count()) == (2, 1, 1, 1)
     assert all(path.endswith(".csv.gz") for path in report.staged.inputFiles())
+
+
+def test_distinct_raw_trips_are_those_kept_and_those_with_gaps(spark, tmp_path):
+    from fareflow.plans.schemas import RAW_TRIP_COLUMNS
+
+    # Made-up trips: one complete, one without a total; each comes twice, and the second also with another fare.
+    texts = {"lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag"}
+    schema = ", ".join(f"{c} {'string' if c in texts else 'double'}" for c in RAW_TRIP_COLUMNS)
+    whole = {c: "2020-01-05 10:15:00" if c.endswith("datetime") else "N" if c in texts else 1.0 for c in RAW_TRIP_COLUMNS}
+    gap = whole | {"total_amount": None}
+    trips = [tuple(trip.values()) for trip in (whole, whole, gap, gap, gap | {"fare_amount": 2.0})]
+    report = staging.stage_clean_trips(spark, spark.createDataFrame(trips, schema), str(tmp_path))
+    assert (report.rows_before, report.distinct_before, report.rows_after) == (5, 3, 1)
