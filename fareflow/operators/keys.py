@@ -54,7 +54,7 @@ def add_surrogate_key(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    ranked.write.mode("errorifexists").parquet(stage_dir)
+    ranked.write.mode("errorifexists").parquet(stage_dir, compression="zstd")
     stored = spark.read.parquet(stage_dir)
     counts = stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("_ff_n"))
     # One row per range partition: a bounded table, safe to order globally.

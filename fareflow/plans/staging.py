@@ -155,7 +155,7 @@ def staged_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_star_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Publish ``df`` as a new Parquet version of star table ``name``; return it read back."""
     base = workspace.area(spark, STAR, name)
-    path = versions.publish(spark, base, lambda p: df.write.parquet(p))
+    path = versions.publish(spark, base, lambda p: df.write.parquet(p, compression="zstd"))
     return spark.read.parquet(path)
 
 

@@ -97,3 +97,8 @@ def test_distinct_raw_trips_are_those_kept_and_those_with_gaps(spark, tmp_path):
     trips = [tuple(trip.values()) for trip in (whole, whole, gap, gap, gap | {"fare_amount": 2.0})]
     report = staging.stage_clean_trips(spark, spark.createDataFrame(trips, schema), str(tmp_path))
     assert (report.rows_before, report.distinct_before, report.rows_after) == (5, 3, 1)
+
+
+def test_star_tables_and_keyed_trips_are_written_with_zstd(spark, tiny):
+    for table in (staging.admin_table(spark, tiny), staging.keyed_trips(spark, tiny)):
+        assert all(path.endswith(".zstd.parquet") for path in table.inputFiles())
