@@ -15,12 +15,15 @@ from __future__ import annotations
 
 import json
 import os
+import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +37,12 @@ PART_TOKENS = 8_000_000
 #: The linear program stops when no pattern can improve it by more than this share.
 TOLERANCE = 1e-3
 REMEMBERED_WORDS = 600_000
+#: New words that the tokenizer gets as one text.
+JOINED_WORDS = 200
+#: Characters that are encoded at a time: the more, the fewer words are looked up again.
+ENCODED_CHARS = 4_000_000
 #: Marks that may follow a word.
-MARKS = ".,;:!?"
+MARKS = string.punctuation
 
 
 # ------------------------------------------------------------------ tokens
@@ -44,7 +51,8 @@ MARKS = ".,;:!?"
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers; each word is encoded once and remembered.
 
-    Only for tokenizers that encode words and the marks after them apart; others get whole texts.
+    Words of letters are remembered in lower case and without the marks after them. Only for tokenizers that
+    ignore case and encode words and marks apart; others get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,44 +65,77 @@ class WordEncoder:
         self._last = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         if suffix and isinstance(model["vocab"], dict):
             self._last[[at for piece, at in model["vocab"].items() if piece.endswith(suffix)]] = True
-        self._apart = self._raw(["one Two,\n 3 end.!"])[0] == b"".join(self._raw(["one", "Two", ",", "3", "end", ".!"]))
+        probe = self._raw([f"one Two,\n 3 end{MARKS}"])[0]
+        self._apart = probe == b"".join(self._raw(["one", "two", ",", "3", "end", MARKS]))
 
     def _raw(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
     def _joined(self, words: list[str]) -> list[bytes]:
-        """Encode words of letters as one text, which saves most of the work, and cut it after their last tokens."""
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = (np.flatnonzero(self._last[ids]) + 1).tolist()
+        """Encode words of letters many to a text, which saves most of the work, and cut it after their last tokens."""
+        raw = b"".join(self._raw([" ".join(words[at : at + JOINED_WORDS]) for at in range(0, len(words), JOINED_WORDS)]))
+        ends = (4 * (np.flatnonzero(self._last[np.frombuffer(raw, dtype="<u4")]) + 1)).tolist()
         if len(ends) != len(words):
             return self._raw(words)
-        raw = ids.tobytes()
-        return [raw[4 * start : 4 * end] for start, end in zip([0, *ends], ends, strict=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        known, letters = self._known, {word for word in words if word.isalpha()}
-        others, marked = set(), []
-        for word in words - letters:
-            head = word.rstrip(MARKS)
-            if head.isalpha():
-                marked.append((word, head, word[len(head) :]))
-            else:
-                others.add(word)
-        letters.update(head for _, head, _ in marked if head not in known)
-        others.update(tail for _, _, tail in marked if tail not in known)
-        for fresh, encode in ((list(letters), self._joined), (list(others), self._raw)):
-            known.update(zip(fresh, encode(fresh), strict=True))
-        known.update([(word, known[head] + known[tail]) for word, head, tail in marked])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        return [raw[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words; those not met before are encoded."""
+        known = self._known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        fresh = [word for word in words if word not in known]
+        letters, others = [word for word in fresh if word.isalpha()], [word for word in fresh if not word.isalpha()]
+        for some, encode in ((letters, self._joined), (others, self._raw)):
+            known.update(zip(some, encode(some), strict=True))
+        return [known[word] for word in words]
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """Ids of every text, followed by ``end``; no text may be null."""
         if not self._apart:
-            return self._raw(texts)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*words) - self._known.keys())
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
+            return pa.array([own + end for own in self._raw(texts.to_pylist())], pa.binary())
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        heads, marked, marks = without_marks(coded.dictionary)
+        parts = pa.concat_arrays([heads, marks]).dictionary_encode()
+        ids = self._look_up(parts.dictionary.to_pylist())
+        # Every word has two parts, its letters and its marks; the row after the last word ends a text.
+        nothing, last = len(ids), len(ids) + 1
+        pairs = np.full((len(heads) + 1, 2), nothing)
+        part = parts.indices.to_numpy()
+        pairs[:-1, 0], pairs[marked, 1], pairs[-1, 0] = part[: len(heads)], part[len(heads) :], last
+        stops = np.cumsum(pc.list_value_length(words).to_numpy())
+        order = pairs[np.insert(coded.indices.to_numpy(), stops, len(heads))].ravel()
+        placed = pa.array([*ids, b"", end], pa.binary()).take(pa.array(order))
+        # The ids now lie one after another in the order of the texts, so only the texts' borders are left to set.
+        borders = np.frombuffer(placed.buffers()[1], dtype=np.int32)
+        borders = borders[np.concatenate(([0], 2 * (stops + np.arange(1, len(stops) + 1))))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(borders), placed.buffers()[2]])
+
+
+@cache
+def split_letters() -> str:
+    """Pattern of the letters that normal form or lower case turn into a letter and an accent.
+
+    A tokenizer takes such an accent together with the marks after it.
+    """
+    letters = map(chr, np.flatnonzero(tx.letters()).tolist())
+    return f"[{''.join(one for one in letters if not unicodedata.normalize('NFC', one).lower().isalpha())}]"
+
+
+def without_marks(words: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Words of letters in lower case and without the marks after them, other words as they are.
+
+    Also returns which words have lost marks, by their places, and these marks.
+    """
+    lowered = pc.ascii_lower(words)
+    heads = pc.ascii_rtrim(lowered, characters=MARKS)
+    letters = pc.and_not(pc.utf8_is_alpha(heads), pc.match_substring_regex(heads, split_letters()))
+    shorter = pc.and_(letters, pc.less(pc.binary_length(heads), pc.binary_length(lowered)))
+    marks = [word[len(head) :] for word, head
+             in zip(lowered.filter(shorter).to_pylist(), heads.filter(shorter).to_pylist(), strict=True)]
+    return pc.if_else(letters, heads, words), np.flatnonzero(shorter), pa.array(marks, words.type)
 
 
 @lru_cache(maxsize=1)
@@ -123,8 +164,8 @@ def tokenize(documents: DataFrame, key: str = "doc_id", text: str = "text", toke
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         encoder = word_encoder(definition.value)
         for batch in batches:
-            for part, texts in tx.slices(batch, "text"):
-                ids = pa.array([own + last for own in encoder.encode(texts)], pa.binary())
+            for part, _ in tx.slices(batch, "text", ENCODED_CHARS):
+                ids = encoder.encode(pc.fill_null(part.column("text"), ""), last)
                 yield pa.RecordBatch.from_arrays([part.column("key"), ids], names=["key", "ids"])
 
     kind = rows.schema["key"].dataType.simpleString()

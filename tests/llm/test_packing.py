@@ -6,8 +6,10 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -77,6 +79,28 @@ def test_best_pattern_equals_full_search():
         assert pattern @ sizes <= 30 and pattern @ prices == pytest.approx(most)
 
 
+@pytest.fixture
+def encoder():
+    return packing.WordEncoder(Path(packing.default_tokenizer_path()).read_text(encoding="utf-8"))
+
+
+def test_a_word_is_encoded_once_for_all_its_capitals_and_marks(encoder, monkeypatch):
+    encoded, encode = [], encoder._raw
+    monkeypatch.setattr(encoder, "_raw", lambda texts: encoded.extend(texts) or encode(texts))
+    found = encoder.encode(pa.array(["Harbour harbour, HARBOUR%", "harbour) (harbour harbour"])).to_pylist()
+    assert " ".join(encoded).split().count("harbour") == 1
+    assert found == encode(["Harbour harbour, HARBOUR%", "harbour) (harbour harbour"])
+
+
+def test_words_with_odd_letters_have_the_ids_of_the_tokenizer(encoder):
+    # Letters that lower case or normal form change in unusual ways, each before a mark, and all white space.
+    texts = ["İ, I\u0307.", "\u0958. \u0915\u093c!", "J\u030c. \u01f0;", "ΟΔΟΣ. Σ,", "a\x0bb.\x0c\x85c,\xa0d\u2028e!\r\n", "", " ",
+             "<|ENDOFTEXT|> a<|endoftext|>.", "dogs' 'tis it's."]
+    assert encoder.encode(pa.array(texts)).to_pylist() == encoder._raw(texts)
+    assert encoder.encode(pa.array(texts), b"end.").to_pylist() == [own + b"end." for own in encoder._raw(texts)]
+    assert encoder.encode(pa.array(texts[:0], pa.string())).to_pylist() == []
+
+
 def test_packed_documents_hold_the_tokens_of_the_tokenizer(spark):
     texts = ["Hello World, it's 1984!", None, "", "don't\tstop here  <|endoftext|> é\n\n", "long words " * 9000,
              "Größe, ÑANDÚ. ΟΔΟΣ; cafe\u0301! e.g., 'S don't?! ... a,b \u00a0x\u0301, 한국어. ١٢, \u1100\u1161 end."]
